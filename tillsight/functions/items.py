@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def normalise_name(name: str | None) -> str | None:
@@ -24,7 +25,7 @@ def normalise_name(name: str | None) -> str | None:
     return key or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _item_key_batch(names: pd.Series) -> pd.Series:
     return pd.Series([normalise_name(n) if isinstance(n, str) else None for n in names],
                      dtype=object)

@@ -13,18 +13,19 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _text(value):
     return None if value is None or (isinstance(value, float) and value != value) else value
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _key_count_text(keys: pd.Series, counts: pd.Series) -> pd.Series:
     return pd.Series([repr((_text(k), int(n))) for k, n in zip(keys, counts)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _key_list_text(keys: pd.Series, values: pd.Series) -> pd.Series:
     return pd.Series([repr((_text(k), [str(v) for v in vs])) for k, vs in zip(keys, values)],
                      dtype=object)

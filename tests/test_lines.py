@@ -63,3 +63,20 @@ def test_combine_per_key_equals_count(spark):
     got = rows_of(user_code.combine_per_key(df.withColumn("one", df.k.isNull().cast("long") * 0 + 1),
                                             "k", "one", lambda s: s.sum(), "string", "bigint"))
     assert got == [("a", 100), ("b", 50), (None, 50)]
+
+
+def test_feed_checks_match_sql(spark):
+    from tillsight.plans import feed
+    for scale in ("sf0.01", "odd"):
+        folder = tables(scale)
+        for name in ("feed_resent_messages", "feed_late_messages", "cogroup_daily_counts"):
+            got = rows_of(getattr(feed, name)(spark, folder))
+            assert got == duck_rows(getattr(feed, name.upper() + "_SQL"), folder), name
+
+
+def test_user_code_reports_equal_builtins(spark):
+    from tillsight.plans import sales, user_code as uc
+    folder = tables("odd")
+    assert rows_of(uc.udaf_item_counts(spark, folder)) == rows_of(sales.item_counts(spark, folder))
+    assert rows_of(uc.udtf_top10_from_list(spark, folder)) == \
+        rows_of(sales.top10_items(spark, folder))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillsight.operators import user_code
+from tillsight.plans import loads
+from tillsight.session import work_folder
 from tillsight.sources import lines as L
 from tillsight.sources.tables import till_lines
 
@@ -84,3 +86,19 @@ FROM till_lines WHERE len(string_split(value, ',')) = 4"""
 def user_fn_parse_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Well-formed lines parsed by a user function over batches of raw lines."""
     return user_code.map_batches(till_lines(spark, tables), _parse_batch, PARSED_SCHEMA)
+
+
+def load_till_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """Load every export line into a sales table, quarantining damaged lines.
+
+    Writes the load (rows and quarantine) to a fresh folder below the
+    checkpoint folder and returns the loaded rows read back.
+    """
+    return loads.load_exports(till_lines(spark, tables), work_folder(spark, "till-load"))
+
+
+LOAD_TILL_EXPORTS_SQL = """
+SELECT file_name, line_no, split_part(value, ',', 1) AS date, split_part(value, ',', 2) AS time,
+       split_part(value, ',', 3) AS id, split_part(value, ',', 4) AS item
+FROM till_lines
+WHERE value <> 'Date,Time,Transaction,Item' AND len(string_split(value, ',')) = 4"""

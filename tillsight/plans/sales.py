@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_date, iso_date, valid_hour
 from tillsight.operators import keyed, ranking
+from tillsight.plans import jobs
+from tillsight.session import work_folder
 from tillsight.sources.tables import basket_lines
 
 
@@ -332,3 +334,8 @@ def fan_out(sales: DataFrame) -> DataFrame:
 
 def fan_out_report(spark: SparkSession, tables: str) -> DataFrame:
     return fan_out(_sales(spark, tables))
+
+
+def table_sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The main report on the stored sales table; day tables written, rankings returned."""
+    return jobs.table_sales_report(_sales(spark, tables), work_folder(spark, "table-sales-report"))

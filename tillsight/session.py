@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir for the session")
+        if not root and spark.sparkContext.master.startswith("local"):
+            # A single-machine session has no cluster to share with, so a
+            # folder of its own is as good as a shared one.
+            root = tempfile.mkdtemp(prefix="tillsight-")
+        if not root:
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir for the session")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

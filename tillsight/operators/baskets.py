@@ -147,3 +147,27 @@ def association_rules(pairs: DataFrame, item_baskets: DataFrame, basket_count: i
         "antecedent", "consequent", "baskets",
         confidence.alias("confidence"),
         (confidence / (F.col("_cons").cast("double") / F.lit(float(basket_count)))).alias("lift"))
+
+
+def completion_suggestions(basket_pairs: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` items to suggest per basket, from 'who buys A also buys B' rules.
+
+    A basket's candidates are the consequents of rules whose antecedent it
+    holds and whose consequent it lacks; each scores the best confidence
+    among its rules (ties by lift, then name).  Rules are few (only frequent
+    pairs), and the join from basket items to rules is an equi-join on the
+    item, split across tasks for hot items by adaptive skew handling.
+    """
+    from pyspark.sql import Window
+
+    hits = basket_pairs.join(rules.withColumnRenamed("antecedent", "item"), "item") \
+        .select("id", F.col("consequent").alias("item"), "confidence", "lift")
+    fresh = hits.join(basket_pairs, ["id", "item"], "left_anti")
+    best = fresh.groupBy("id", "item").agg(
+        F.max_by(F.struct("confidence", "lift"), F.struct("confidence", "lift")).alias("_s"))
+    order = Window.partitionBy("id").orderBy(
+        F.col("_s.confidence").desc(), F.col("_s.lift").desc(), F.col("item").asc())
+    ranked = best.withColumn("pos", F.row_number().over(order).cast("long"))
+    return ranked.where(F.col("pos") <= k).select(
+        "id", "pos", "item", F.col("_s.confidence").alias("confidence"),
+        F.col("_s.lift").alias("lift"))

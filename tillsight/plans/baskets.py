@@ -57,3 +57,14 @@ def association_rules(spark: SparkSession, tables: str) -> DataFrame:
     source = pairs.join(frequent.select("item"), "item")
     return baskets.association_rules(baskets.pair_counts(source), frequent,
                                      basket_count, min_baskets)
+
+
+SUGGESTIONS_PER_BASKET = 3
+
+
+def basket_completion_suggestions(spark: SparkSession, tables: str,
+                                  k: int = SUGGESTIONS_PER_BASKET) -> DataFrame:
+    """For every basket in the log, up to ``k`` items it lacks that its items suggest."""
+    pairs, _, _ = _basket_support(spark, tables)
+    rules = association_rules(spark, tables)
+    return baskets.completion_suggestions(pairs, rules, k)

@@ -47,3 +47,47 @@ def repeated_rows_report(spark: SparkSession, tables: str) -> DataFrame:
     counted = keyed.count_by(basket_lines(spark, tables), "date", "time", "id", "item",
                              name="copies")
     return counted.where(F.col("copies") > 1)
+
+
+ID_BLOCKS = 1024
+
+
+def late_entries(sales: DataFrame, blocks: int = ID_BLOCKS) -> DataFrame:
+    """Baskets whose number is higher than that of a basket sold later.
+
+    Basket numbers are handed out as baskets are entered, so a basket with a
+    sale time earlier than some lower-numbered basket was entered after later
+    sales.  The running maximum of sale time in basket-number order is
+    computed in blocks of numbers: a window inside each block, plus the
+    maximum of all earlier blocks from a small running maximum over block
+    maxima.  No step puts all baskets in one task.
+    """
+    from tillsight.functions.dates import sale_timestamp
+
+    baskets = sales.select(F.col("id").try_cast("decimal(38,0)").alias("num"), "id",
+                           sale_timestamp("date", "time").alias("sold_at")) \
+        .where(F.col("num").isNotNull() & F.col("sold_at").isNotNull()) \
+        .groupBy("num", "id").agg(F.min("sold_at").alias("sold_at"))
+    span = baskets.agg(F.min("num").alias("lo"), F.max("num").alias("hi")).first()
+    if span["lo"] is None:
+        return sales.sparkSession.createDataFrame(
+            [], "id string, sold_at timestamp, entered_after timestamp, days_behind int")
+    width = max(1, int((span["hi"] - span["lo"]) // blocks) + 1)
+    blocked = baskets.withColumn(
+        "block", F.floor((F.col("num") - F.lit(span["lo"])) / F.lit(width)).cast("long"))
+    block_max = blocked.groupBy("block").agg(F.max("sold_at").alias("_bmax"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("block", F.max("_bmax").over(earlier).alias("_carried"))
+    inside = Window.partitionBy("block").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_local", F.max("sold_at").over(inside))
+    # At most `blocks` rows on the broadcast side.
+    joined = local.join(F.broadcast(carried), "block")
+    prior = F.greatest(F.col("_local"), F.col("_carried"))
+    late = joined.withColumn("entered_after", prior).where(F.col("sold_at") < F.col("entered_after"))
+    return late.select("id", "sold_at", "entered_after",
+                       F.datediff("entered_after", "sold_at").alias("days_behind"))
+
+
+def late_entered_baskets(spark: SparkSession, tables: str) -> DataFrame:
+    """Baskets entered into the log after later sales (see :func:`late_entries`)."""
+    return late_entries(basket_lines(spark, tables))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_date, day_index
+from tillsight.operators.forecast import FEATURES, fit_daily_model, forecast_days
 from tillsight.operators.trend import line_fit
 from tillsight.sources.tables import basket_lines
 
@@ -32,3 +35,50 @@ def daily_count_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Straight-line trend of lines per day against days since 2021-01-04."""
     per_day = calendar_day_counts(basket_lines(spark, tables).select("date"))
     return line_fit(per_day.withColumn("t", day_index("day")), "t", "n")
+
+
+FORECAST_DAYS = 28
+
+
+def daily_volume_forecast(spark: SparkSession, tables: str,
+                          days: int = FORECAST_DAYS) -> DataFrame:
+    """Lines per day forecast for the ``days`` days after the log ends.
+
+    A linear model of trend, weekday and yearly season fitted on the
+    selling days; closed days are not treated as zero demand.
+    """
+    per_day = calendar_day_counts(basket_lines(spark, tables).select("date")).cache()
+    last = per_day.agg(F.max("day")).first()[0]
+    if last is None or per_day.count() < len(FEATURES) + 1:
+        per_day.unpersist()
+        return spark.createDataFrame([], "date string, forecast double")
+    model = fit_daily_model(per_day)
+    per_day.unpersist()
+    start = (last + timedelta(days=1)).isoformat()
+    return forecast_days(spark, model, start, days)
+
+
+ITEM_DEMAND_WEEKS = 4
+
+
+def item_demand_forecast(spark: SparkSession, tables: str,
+                         weeks: int = ITEM_DEMAND_WEEKS) -> DataFrame:
+    """Next-day lines per item: its mean on the same weekday over the last ``weeks`` weeks.
+
+    The forecast day is the day after the log's last selling day.  Weeks in
+    which the item did not sell on that weekday count as zero; items that
+    did not sell in the window are left out.
+    """
+    sales = basket_lines(spark, tables).where(F.col("item").isNotNull()) \
+        .select("item", calendar_date("date").alias("day")).where(F.col("day").isNotNull())
+    last = sales.agg(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "item string, date string, forecast double")
+    target = last + timedelta(days=1)
+    window_start = target - timedelta(days=7 * weeks)
+    same_weekday = sales.where(
+        (F.col("day") >= F.lit(window_start)) & (F.col("day") < F.lit(target))
+        & (F.dayofweek("day") == F.dayofweek(F.lit(target))))
+    return same_weekday.groupBy("item").agg(
+        (F.count(F.lit(1)) / F.lit(float(weeks))).alias("forecast")) \
+        .select("item", F.lit(target.isoformat()).alias("date"), "forecast")

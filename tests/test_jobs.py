@@ -153,3 +153,20 @@ def test_day_count_merge_equals_full_count(spark):
         assert loads.merge_day_counts(arrived, target) is None
     full = loads.loaded_rows_of(lines_).groupBy("date").count()
     assert rows_of(loads.stored_day_counts(spark, target)) == rows_of(full)
+
+
+def test_day_count_merge_resumes_after_stop_and_quarantines(spark):
+    folder = tables("odd")
+    lines_ = till_lines(spark, folder)
+    target = work_folder(spark, "merge-stop")
+    batches = _batches(spark, folder, 2)
+    first = lines_.where(lines_.file_name.isin(batches[0]))
+    loads.merge_day_counts(first, target)
+    # A stopped run: the next version's rows written, its files not recorded.
+    loads.write_load(lines_, f"{target}/batches/version=1", mode="overwrite")
+    loads.merge_day_counts(lines_, target)
+    full = loads.loaded_rows_of(lines_).groupBy("date").count()
+    assert rows_of(loads.stored_day_counts(spark, target)) == rows_of(full)
+    once = work_folder(spark, "once")
+    loads.write_load(lines_, once)
+    assert rows_of(loads.merge_quarantine(spark, target)) == rows_of(loads.quarantined(spark, once))

@@ -165,9 +165,10 @@ def stored_day_counts(spark: SparkSession, target: str) -> DataFrame:
 def merge_day_counts(lines: DataFrame, target: str) -> int | None:
     """Add the loaded lines of new files to the stored per-day counts.
 
-    The batch is counted per date, merged with the stored table (days already
-    present are updated, new days inserted) and written as the next table
-    version; the counted files are recorded last, which commits the version.
+    The batch is loaded once (damaged lines go to the batch's quarantine),
+    counted per date, merged with the stored table (days already present are
+    updated, new days inserted) and written as the next table version; the
+    counted files are recorded last, which commits the version.
     Rerunning a committed batch finds no new files; rerunning a stopped one
     rewrites the same uncommitted version.  Returns the new version or None.
     """
@@ -178,7 +179,10 @@ def merge_day_counts(lines: DataFrame, target: str) -> int | None:
         return None
     previous = current_version(spark, target)
     version = 0 if previous is None else previous + 1
-    batch = loaded_rows_of(fresh).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    # One pass classifies the batch: loaded rows and quarantined lines.
+    staged = f"{target}/batches/version={version}"
+    write_load(fresh, staged, mode="overwrite")
+    batch = loaded(spark, staged).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
     merged = stored_day_counts(spark, target).unionByName(batch) \
         .groupBy("date").agg(F.sum("n").alias("n"))
     merged.write.mode("overwrite").parquet(f"{target}/counts/version={version}")
@@ -187,6 +191,18 @@ def merge_day_counts(lines: DataFrame, target: str) -> int | None:
     return version
 
 
+def merge_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Damaged lines of every committed merge batch."""
+    version = current_version(spark, target)
+    if version is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    versions = spark.read.parquet(f"{target}/batches").select("version").distinct() \
+        .where(F.col("version") <= version)
+    data = spark.read.parquet(f"{target}/batches").where(F.col("kind") == "quarantined") \
+        .join(F.broadcast(versions), "version", "left_semi")
+    return data.select("file_name", "line_no", "value")
+
+
 def loaded_rows_of(lines: DataFrame) -> DataFrame:
     """The rows a load would keep: non-header lines with exactly four fields."""
     return L.parse_lenient(lines.where(~L.is_header()), keep=("file_name", "line_no"))

@@ -18,12 +18,14 @@ FROM till_feed GROUP BY msg_id HAVING count(*) > 1"""
 def resent_messages(feed: DataFrame) -> DataFrame:
     """Messages sent more than once, and whether all copies are equal in every column.
 
-    Rows are compared as whole structs, so nulls compare equal to nulls.
+    Equal rows are counted together first (grouping treats nulls as equal),
+    so identical copies collapse inside each task before the shuffle on
+    ``msg_id``; a message is identical when it has one distinct row.
     """
-    whole = F.struct(*[c for c in feed.columns if c != "msg_id"])
-    return feed.groupBy("msg_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        (F.count_distinct(whole) == 1).alias("identical")).where(F.col("copies") > 1)
+    variants = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return variants.groupBy("msg_id").agg(
+        F.sum("_n").alias("copies"),
+        (F.count(F.lit(1)) == 1).alias("identical")).where(F.col("copies") > 1)
 
 
 def feed_resent_messages(spark: SparkSession, tables: str) -> DataFrame:

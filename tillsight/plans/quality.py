@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import sale_timestamp
 from tillsight.functions.items import item_key
 from tillsight.operators import keyed
 from tillsight.sources.tables import basket_lines
@@ -58,29 +60,36 @@ def late_entries(sales: DataFrame, blocks: int = ID_BLOCKS) -> DataFrame:
     Basket numbers are handed out as baskets are entered, so a basket with a
     sale time earlier than some lower-numbered basket was entered after later
     sales.  The running maximum of sale time in basket-number order is
-    computed in blocks of numbers: a window inside each block, plus the
-    maximum of all earlier blocks from a small running maximum over block
-    maxima.  No step puts all baskets in one task.
+    computed in blocks of consecutive numbers: a window inside each block,
+    plus the maximum of all earlier blocks from a small running maximum over
+    block maxima.  No step puts all baskets in one task.
     """
-    from tillsight.functions.dates import sale_timestamp
-
     baskets = sales.select(F.col("id").try_cast("decimal(38,0)").alias("num"), "id",
                            sale_timestamp("date", "time").alias("sold_at")) \
         .where(F.col("num").isNotNull() & F.col("sold_at").isNotNull()) \
         .groupBy("num", "id").agg(F.min("sold_at").alias("sold_at"))
-    span = baskets.agg(F.min("num").alias("lo"), F.max("num").alias("hi")).first()
-    if span["lo"] is None:
-        return sales.sparkSession.createDataFrame(
-            [], "id string, sold_at timestamp, entered_after timestamp, days_behind int")
-    width = max(1, int((span["hi"] - span["lo"]) // blocks) + 1)
-    blocked = baskets.withColumn(
-        "block", F.floor((F.col("num") - F.lit(span["lo"])) / F.lit(width)).cast("long"))
+    # Block boundaries at quantiles of the basket number, so blocks hold
+    # similar numbers of baskets however the numbers cluster.  Converting to
+    # double keeps the order (equal doubles share a block), which is all the
+    # blocks need; the exact order inside a block comes from the window.
+    num = F.col("num").cast("double")
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = []
+    if probs:
+        cuts = baskets.agg(F.percentile_approx(num, probs, 10 * blocks).alias("c")) \
+            .first()["c"] or []
+    if cuts:
+        splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+        blocked = Bucketizer(splits=splits, inputCol="_x", outputCol="block") \
+            .transform(baskets.withColumn("_x", num)).drop("_x")
+    else:
+        blocked = baskets.withColumn("block", F.lit(0.0))
     block_max = blocked.groupBy("block").agg(F.max("sold_at").alias("_bmax"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("block", F.max("_bmax").over(earlier).alias("_carried"))
     inside = Window.partitionBy("block").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local", F.max("sold_at").over(inside))
-    # At most `blocks` rows on the broadcast side.
+    # One row per block on the broadcast side: at most `blocks` rows.
     joined = local.join(F.broadcast(carried), "block")
     prior = F.greatest(F.col("_local"), F.col("_carried"))
     late = joined.withColumn("entered_after", prior).where(F.col("sold_at") < F.col("entered_after"))

@@ -311,25 +311,24 @@ SELECT 'item', item, count(*) FROM basket_lines GROUP BY item"""
 def fan_out(sales: DataFrame) -> DataFrame:
     """Day counts, distinct items per day and item counts from a single read.
 
-    One scan feeds one aggregation over the grouping sets (date, item) and
-    (item): the (date, item) grid yields the day counts and the distinct
-    items per day in a second, small aggregation, and the (item) set yields
-    the item counts.  ``grouping_id`` tells a rolled-up key from a null item.
+    One scan feeds one pipeline with no branches: lines are counted per
+    (date, item), each grid row is sent to its day and to its item, and one
+    more aggregation per (report, key) yields the day's lines and distinct
+    items and the item's lines.  Two shuffles, the second of aggregated rows;
+    no branch, so nothing is read or aggregated twice.
     """
-    grid = sales.select("date", "item").groupingSets(
-        [["date", "item"], ["item"]], "date", "item").agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
-    items = grid.where(F.col("_g") == 2).select(
-        F.lit("item").alias("report"), F.col("item").alias("key"), "n")
-    per_day = grid.where(F.col("_g") == 0).groupBy("date").agg(
-        F.sum("n").alias("day"), F.count("item").alias("day_items"))
-    days = per_day.select(
-        F.explode(F.array(
-            F.struct(F.lit("day").alias("report"), F.col("date").alias("key"),
-                     F.col("day").alias("n")),
-            F.struct(F.lit("day_items").alias("report"), F.col("date").alias("key"),
-                     F.col("day_items").cast("long").alias("n")))).alias("_r")).select("_r.*")
-    return days.unionByName(items)
+    grid = keyed.count_by(sales.select("date", "item"), "date", "item")
+    routed = grid.select(F.explode(F.array(
+        F.struct(F.lit("day").alias("report"), F.col("date").alias("key"), "n",
+                 F.col("item").isNotNull().cast("long").alias("items")),
+        F.struct(F.lit("item").alias("report"), F.col("item").alias("key"), "n",
+                 F.lit(0).cast("long").alias("items")))).alias("_r")).select("_r.*")
+    totals = routed.groupBy("report", "key").agg(F.sum("n").alias("n"),
+                                                 F.sum("items").alias("items"))
+    own = F.struct("report", "key", "n")
+    items = F.struct(F.lit("day_items").alias("report"), "key", F.col("items").alias("n"))
+    split = F.when(F.col("report") == "day", F.array(own, items)).otherwise(F.array(own))
+    return totals.select(F.explode(split).alias("_r")).select("_r.*")
 
 
 def fan_out_report(spark: SparkSession, tables: str) -> DataFrame:

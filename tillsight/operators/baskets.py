@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import materialize
+
 
 def basket_items(sales: DataFrame) -> DataFrame:
     """Distinct (id, item) pairs over rows with a non-null id and item."""
@@ -52,8 +54,8 @@ def min_baskets_for(basket_count: int, share: float = 0.005, floor: int = 2) ->
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a level to the shared checkpoint folder, cutting the lineage."""
-    return df.checkpoint(eager=True)
+    """Write a level once to the shared checkpoint folder, cutting the lineage."""
+    return materialize(df, "itemsets")
 
 
 def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
@@ -65,7 +67,7 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
     every (k-1)-subset is frequent, and counts a candidate's baskets by
     joining basket items to candidate items and keeping the baskets that
     match all k.  Only frequent items take part after level 1, and each level
-    is checkpointed so that lineage stays short.
+    is written once to the checkpoint folder so that lineage stays short.
     """
     items = pairs_source.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)
@@ -154,18 +156,17 @@ def completion_suggestions(basket_pairs: DataFrame, rules: DataFrame, k: int = 3
 
     A basket's candidates are the consequents of rules whose antecedent it
     holds and whose consequent it lacks; each scores the best confidence
-    among its rules (ties by lift, then name).  Rules are few (only frequent
+    and the best lift among its rules, and candidates rank by confidence,
+    then lift, then name.  Rules are few (only frequent
     pairs), and the join from basket items to rules is an equi-join on the
     item, split across tasks for hot items by adaptive skew handling.
     """
     hits = basket_pairs.join(rules.withColumnRenamed("antecedent", "item"), "item") \
         .select("id", F.col("consequent").alias("item"), "confidence", "lift")
-    fresh = hits.join(basket_pairs, ["id", "item"], "left_anti")
-    best = fresh.groupBy("id", "item").agg(
-        F.max_by(F.struct("confidence", "lift"), F.struct("confidence", "lift")).alias("_s"))
+    best = hits.groupBy("id", "item").agg(F.max("confidence").alias("confidence"),
+                                          F.max("lift").alias("lift"))
+    fresh = best.join(basket_pairs, ["id", "item"], "left_anti")
     order = Window.partitionBy("id").orderBy(
-        F.col("_s.confidence").desc(), F.col("_s.lift").desc(), F.col("item").asc())
-    ranked = best.withColumn("pos", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("pos") <= k).select(
-        "id", "pos", "item", F.col("_s.confidence").alias("confidence"),
-        F.col("_s.lift").alias("lift"))
+        F.col("confidence").desc(), F.col("lift").desc(), F.col("item").asc())
+    ranked = fresh.withColumn("pos", F.row_number().over(order).cast("long"))
+    return ranked.where(F.col("pos") <= k).select("id", "pos", "item", "confidence", "lift")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import baskets
+from tillsight.session import materialize
 from tillsight.sources.tables import basket_lines
 
 BASKET_SIZES_SQL = """
@@ -37,7 +38,13 @@ def item_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _basket_support(spark: SparkSession, tables: str):
-    pairs = baskets.basket_items(basket_lines(spark, tables))
+    """Distinct (basket, item) pairs, written once, with the basket count and support floor.
+
+    The pairs feed several steps (item support, pair counts, suggestions), so
+    they are written once to the checkpoint folder instead of deduplicated
+    again for each.
+    """
+    pairs = materialize(baskets.basket_items(basket_lines(spark, tables)), "basket-items")
     basket_count = pairs.select("id").distinct().count()
     return pairs, basket_count, baskets.min_baskets_for(basket_count)
 
@@ -48,9 +55,7 @@ def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:
     return baskets.frequent_itemsets(pairs, min_baskets)
 
 
-def association_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """'Who buys A also buys B' for frequent pairs, with confidence and lift."""
-    pairs, basket_count, min_baskets = _basket_support(spark, tables)
+def _rules(pairs: DataFrame, basket_count: int, min_baskets: int) -> DataFrame:
     item_baskets = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     # Only items frequent on their own can be in a frequent pair.
     frequent = item_baskets.where(F.col("baskets") >= min_baskets)
@@ -59,12 +64,21 @@ def association_rules(spark: SparkSession, tables: str) -> DataFrame:
                                      basket_count, min_baskets)
 
 
+def association_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """'Who buys A also buys B' for frequent pairs, with confidence and lift."""
+    return _rules(*_basket_support(spark, tables))
+
+
 SUGGESTIONS_PER_BASKET = 3
 
 
 def basket_completion_suggestions(spark: SparkSession, tables: str,
                                   k: int = SUGGESTIONS_PER_BASKET) -> DataFrame:
-    """For every basket in the log, up to ``k`` items it lacks that its items suggest."""
-    pairs, _, _ = _basket_support(spark, tables)
-    rules = association_rules(spark, tables)
+    """For every basket in the log, up to ``k`` items it lacks that its items suggest.
+
+    Rules are learned from all baskets (frequent pairs, as in
+    :func:`association_rules`) and written once; there are few of them.
+    """
+    pairs, basket_count, min_baskets = _basket_support(spark, tables)
+    rules = materialize(_rules(pairs, basket_count, min_baskets), "basket-rules")
     return baskets.completion_suggestions(pairs, rules, k)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import keyed, ranking
+from tillsight.session import materialize
 from tillsight.sinks import files
 from tillsight.sources import lines as L
 
@@ -23,8 +24,8 @@ RANKING_SCHEMA = "report string, pos bigint, item string, n bigint"
 
 
 def sales_grid(sales: DataFrame) -> DataFrame:
-    """Lines per (date, item), checkpointed: the one shuffle of a job."""
-    return keyed.count_by(sales.select("date", "item"), "date", "item").checkpoint(eager=True)
+    """Lines per (date, item), written once: the one shuffle of a job over its input."""
+    return materialize(keyed.count_by(sales.select("date", "item"), "date", "item"), "sales-grid")
 
 
 def day_counts(grid: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def first_field_daily_counts(spark: SparkSession, input_folder: str,
     returns the counts read back from the written lines' source.
     """
     dates = L.read_lines(spark, input_folder).select(L.first_field().alias("date"))
-    counts = keyed.count_by(dates, "date").checkpoint(eager=True)
+    counts = materialize(keyed.count_by(dates, "date"), "first-field-counts")
     files.write_key_counts(counts, "date", "n", f"{output_prefix}/day-list-count")
     return counts
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import sale_timestamp
 from tillsight.functions.items import item_key
 from tillsight.operators import keyed
+from tillsight.session import materialize
 from tillsight.sources.tables import basket_lines
 
 
@@ -51,10 +52,7 @@ def repeated_rows_report(spark: SparkSession, tables: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
-ID_BLOCKS = 1024
-
-
-def late_entries(sales: DataFrame, blocks: int = ID_BLOCKS) -> DataFrame:
+def late_entries(sales: DataFrame, blocks: int | None = None) -> DataFrame:
     """Baskets whose number is higher than that of a basket sold later.
 
     Basket numbers are handed out as baskets are entered, so a basket with a
@@ -62,12 +60,18 @@ def late_entries(sales: DataFrame, blocks: int = ID_BLOCKS) -> DataFrame:
     sales.  The running maximum of sale time in basket-number order is
     computed in blocks of consecutive numbers: a window inside each block,
     plus the maximum of all earlier blocks from a small running maximum over
-    block maxima.  No step puts all baskets in one task.
+    block maxima.  No step puts all baskets in one task.  ``blocks``
+    defaults to four per shuffle partition.
     """
-    baskets = sales.select(F.col("id").try_cast("decimal(38,0)").alias("num"), "id",
-                           sale_timestamp("date", "time").alias("sold_at")) \
-        .where(F.col("num").isNotNull() & F.col("sold_at").isNotNull()) \
-        .groupBy("num", "id").agg(F.min("sold_at").alias("sold_at"))
+    if blocks is None:
+        blocks = 4 * int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One row per basket, written once: the steps below read it three times.
+    baskets = sales.select("id", sale_timestamp("date", "time").alias("sold_at")) \
+        .where(F.col("id").isNotNull() & F.col("sold_at").isNotNull()) \
+        .groupBy("id").agg(F.min("sold_at").alias("sold_at")) \
+        .withColumn("num", F.col("id").try_cast("decimal(38,0)")) \
+        .where(F.col("num").isNotNull())
+    baskets = materialize(baskets, "basket-times")
     # Block boundaries at quantiles of the basket number, so blocks hold
     # similar numbers of baskets however the numbers cluster.  Converting to
     # double keeps the order (equal doubles share a block), which is all the

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition
 # coalescing and skew-join splitting), UTC for every date derived from a
@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tillsight/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once and stores it columnar and compressed; a lost executor re-reads the
+    shared files instead of recomputing the steps before them.
+    """
+    spark = df.sparkSession
+    folder = work_folder(spark, label)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)

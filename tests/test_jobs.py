@@ -170,3 +170,12 @@ def test_day_count_merge_resumes_after_stop_and_quarantines(spark):
     once = work_folder(spark, "once")
     loads.write_load(lines_, once)
     assert rows_of(loads.merge_quarantine(spark, target)) == rows_of(loads.quarantined(spark, once))
+
+
+def test_command_line_runs_the_report(spark, capsys):
+    from tillsight.__main__ import main
+    folder = _folder("\n".join(TINY) + "\n")
+    out = work_folder(spark, "cli")
+    main(["report", folder, out])
+    assert "Latte" in capsys.readouterr().out
+    assert len(_read_text(spark, f"{out}/day-list-count")) == 4

@@ -13,7 +13,7 @@ WITH_SQL = [
     "hourly_counts", "busiest_days", "item_counts", "most_popular_item",
     "least_popular_item", "top10_items", "bottom10_items", "tied_top_items",
     "tied_bottom_items", "group_values", "item_basket_counts", "item_first_last_day",
-    "new_items_per_day", "fan_out_report",
+    "new_items_per_day", "fan_out_report", "weekday_counts",
 ]
 
 
@@ -24,3 +24,12 @@ def test_query_matches_sql(spark, name, scale):
     got = rows_of(getattr(sales, name)(spark, folder))
     want = duck_rows(getattr(sales, name.upper() + "_SQL"), folder)
     assert got == want
+
+
+def test_grouped_totals_equal_keyed_counts(spark):
+    from tillsight.operators import keyed
+    folder = tables("odd")
+    ones = sales._sales(spark, folder).select("item", sales.F.lit(1).alias("one"))
+    grouped = ones.groupBy("item").agg(sales.F.collect_list("one").alias("ones"))
+    assert rows_of(keyed.sum_grouped(grouped, "item", "ones")) == \
+        rows_of(sales.item_counts(spark, folder))

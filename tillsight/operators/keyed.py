@@ -75,3 +75,13 @@ def gather_map(counts: DataFrame, key: str, value: str = "n",
     """All non-null (key, value) rows as one map in exactly one row; ``{}`` when empty."""
     pairs = F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, value)))
     return counts.agg(F.map_from_entries(pairs).alias(name))
+
+
+def sum_grouped(grouped: DataFrame, key: str, values: str, name: str = "n") -> DataFrame:
+    """Total of an already grouped array of integers per row, the key kept.
+
+    For data that arrives grouped; for raw rows, :func:`count_by` or a
+    ``sum`` aggregation combine partial totals before the shuffle instead.
+    """
+    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long"))
+    return grouped.select(key, total.alias(name))

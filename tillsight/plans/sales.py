@@ -141,6 +141,26 @@ def hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
                                      F.count_distinct("id").alias("baskets"))
 
 
+WEEKDAY_COUNTS_SQL = """
+WITH d AS (
+  SELECT coalesce(try_strptime(date, '%Y-%m-%d'), try_strptime(date, '%Y/%m/%d'))::DATE AS day, id
+  FROM basket_lines
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}'))
+SELECT CAST(isodow(day) AS INTEGER) AS weekday, strftime(day, '%A') AS name,
+       count(*) AS lines, count(DISTINCT id) AS baskets, count(DISTINCT day) AS days
+FROM d WHERE day IS NOT NULL GROUP BY 1, 2"""
+
+
+def weekday_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, baskets and selling days per weekday (1 = Monday), both date spellings read."""
+    days = _sales(spark, tables).select(calendar_date("date").alias("day"), "id") \
+        .where(F.col("day").isNotNull())
+    weekday = ((F.dayofweek("day") + 5) % 7 + 1).alias("weekday")
+    return days.groupBy(weekday, F.date_format("day", "EEEE").alias("name")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("baskets"),
+        F.count_distinct("day").alias("days"))
+
+
 BUSIEST_DAYS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, date) AS BIGINT) AS pos, date, n
 FROM (SELECT date, count(*) AS n FROM basket_lines GROUP BY date)

@@ -4,13 +4,15 @@ The feed arrives as Parquet files of sale messages in the order the
 collector received them.  Tills resend about one message in a hundred; a
 resend is an exact copy (same ``msg_id``) that arrives a little later.
 
-Resends are dropped with ``dropDuplicatesWithinWatermark`` on ``msg_id``
-with a watermark on ``sent_at``: ``sent_at`` follows arrival order, so the
-state only holds the ids of the last ``resend_horizon`` of messages.  A
-copy arriving after that is older than the watermark and is dropped as
-late, which is also right.  Sale-time lateness does not matter here:
-counts per sale day keep one state row per day and accept a message
-however long after the sale it comes.
+Resends are dropped by ``msg_id`` with Spark's streaming deduplication.
+Nothing is assumed about arrival order, so by default every id seen is
+kept in state (one small key per message, best held in the RocksDB state
+store, which spills to local disk and checkpoints incrementally).  When
+the feed is known to arrive in ``sent_at`` order with resends at most a
+horizon behind, ``resend_horizon`` bounds that state to the horizon with a
+watermark on ``sent_at``.  Sale-time lateness does not matter here: counts
+per sale day keep one state row per day and accept a message however long
+after the sale it comes.
 
 Aggregated results go to a change log: each micro-batch writes the rows it
 updated to ``<target>/batch=<id>`` (overwriting on a retry of the same
@@ -32,11 +34,6 @@ from tillsight.operators.approx import HLL_LG_K
 from tillsight.operators.ranking import top_k_per_group
 from tillsight.sources.tables import FEED_SCHEMA
 
-# How far behind the newest sent_at a resend may still arrive and be held in
-# state; older resends are dropped as late data.
-RESEND_HORIZON = "10 minutes"
-
-
 def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed folder as a stream of messages."""
     reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
@@ -45,9 +42,19 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.load(folder)
 
 
-def unique_messages(feed: DataFrame, resend_horizon: str = RESEND_HORIZON) -> DataFrame:
-    """Each message once: resent copies (same ``msg_id``) dropped."""
-    return feed.withWatermark("sent_at", resend_horizon).dropDuplicatesWithinWatermark(["msg_id"])
+def unique_messages(feed: DataFrame, resend_horizon: str | None = None) -> DataFrame:
+    """Each message once: resent copies (same ``msg_id``) dropped.
+
+    Without ``resend_horizon`` the ids of all messages are kept in state, which
+    is exact whatever the arrival order.  With it (for example "1 hour"), the
+    state holds only ids whose ``sent_at`` is within the horizon of the newest
+    one, and older messages are dropped as late: exact only for a feed that
+    arrives in ``sent_at`` order with resends at most that far behind.
+    """
+    if resend_horizon is None:
+        return feed.dropDuplicates(["msg_id"])
+    return feed.withWatermark("sent_at", resend_horizon) \
+        .dropDuplicatesWithinWatermark(["msg_id"])
 
 
 # ---------------------------------------------------------------- sinks
@@ -84,6 +91,11 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def run_every(writer: DataStreamWriter, interval: str = "1 minute"):
+    """Start the query for good, one micro-batch per ``interval``; returns the handle."""
+    return writer.trigger(processingTime=interval).start()
+
+
 # ---------------------------------------------------------------- jobs
 
 def feed_to_table(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:

@@ -146,3 +146,48 @@ def test_item_keys_merge_spellings(spark):
     assert keys[" crème brûlée "] == keys["Crème brûlée"] == keys["CRÈME BRÛLÉE"] == "crème brûlée"
     assert keys["   "] is None and keys[None] is None
     assert keys["Straße"] == keys["STRASSE"] == "strasse"
+
+
+def _key(name):
+    import unicodedata
+    if name is None:
+        return None
+    k = unicodedata.normalize("NFC", name.strip().casefold())
+    return k or None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spelling_queries_brute_force(spark, scale):
+    folder = tables(scale)
+    raw = dict(duck_rows("SELECT item, count(*) FROM basket_lines GROUP BY item", folder))
+    merged: dict = {}
+    for item, n in raw.items():
+        k = _key(item)
+        total, spellings = merged.get(k, (0, 0))
+        merged[k] = (total + n, spellings + (item is not None))
+    got = rows_of(quality.normalized_item_counts(spark, folder))
+    assert got == sorted(((k, n, s) for k, (n, s) in merged.items()), key=repr)
+    shared = {k for k, (_, s) in merged.items() if k is not None and s > 1}
+    report = rows_of(quality.item_spelling_report(spark, folder))
+    want = [(_key(i), i, n) for i, n in raw.items() if i is not None and _key(i) in shared]
+    assert report == sorted(want, key=repr)
+    assert report, "the tables hold several spellings of some products"
+
+
+def test_frequent_itemsets_on_odd_rows(spark):
+    folder = tables("odd")
+    found, _, _ = _brute_force_itemsets(folder)
+    got = rows_of(baskets.frequent_itemsets(spark, folder))
+    assert got == sorted(((k, len(k), v) for k, v in found.items()), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gathered_list_and_map(spark, scale):
+    from tillsight.plans import sales
+    folder = tables(scale)
+    raw = duck_rows("SELECT item, count(*) FROM basket_lines GROUP BY item", folder)
+    (entries,), = rows_of(sales.item_count_list(spark, folder))
+    ordered = sorted(raw, key=lambda kv: (kv[0] is not None, kv[0] or ""))
+    assert list(entries) == [tuple(kv) for kv in ordered]
+    (mapping,), = rows_of(sales.item_count_map(spark, folder))
+    assert dict(mapping) == {k: v for k, v in raw if k is not None}

@@ -33,3 +33,15 @@ def test_grouped_totals_equal_keyed_counts(spark):
     grouped = ones.groupBy("item").agg(sales.F.collect_list("one").alias("ones"))
     assert rows_of(keyed.sum_grouped(grouped, "item", "ones")) == \
         rows_of(sales.item_counts(spark, folder))
+
+
+def test_empty_log(spark):
+    from tillsight.session import work_folder
+    folder = work_folder(spark, "empty-tables")
+    spark.createDataFrame([], "date string, time string, id string, item string") \
+        .write.parquet(f"{folder}/basket_lines.parquet")
+    assert rows_of(sales.item_count_list(spark, folder)) == [((),)]
+    assert rows_of(sales.item_count_map(spark, folder)) == [((),)]
+    for name in ("daily_counts", "most_popular_item", "least_popular_item", "top10_items",
+                 "tied_top_items", "daily_top_item", "fan_out_report", "group_values"):
+        assert getattr(sales, name)(spark, folder).collect() == [], name

@@ -59,3 +59,23 @@ def test_stream_day_items_and_top_item(spark):
     top = S.daily_top_item(spark, _run(spark, S.daily_item_counts))
     assert rows_of(top) == [("2021-02-26", "Scone", 1), ("2021-03-01", "Bagel", 2),
                             ("2021-03-04", "Latte", 1)]
+
+
+def test_hourly_item_counts_close_hours_after_the_watermark(spark):
+    base = work_folder(spark, "stream-hours")
+    incoming, target, checkpoint = f"{base}/in", f"{base}/out", f"{base}/ck"
+    # Made-up sales: two hours of lattes, then a day later, then one very late sale.
+    first = [(1, T0, "2021-03-01", "08:10:00", "1", "Latte"),
+             (2, T0, "2021-03-01", "08:20:00", "2", "Latte"),
+             (2, T0, "2021-03-01", "08:20:00", "2", "Latte"),
+             (3, T0, "2021-03-01", "09:05:00", "3", "Bagel")]
+    second = [(4, T0 + timedelta(days=1), "2021-03-02", "12:00:00", "4", "Latte")]
+    third = [(5, T0 + timedelta(days=2), "2021-03-01", "08:30:00", "5", "Latte"),
+             (6, T0 + timedelta(days=2), "2021-03-03", "12:00:00", "6", "Bagel")]
+    for part in (first, second, third):
+        spark.createDataFrame(part, FEED_SCHEMA).write.mode("append").parquet(incoming)
+        S.run_available(S.windowed_item_counts(S.feed_stream(spark, incoming), target,
+                                               checkpoint))
+    got = rows_of(spark.read.parquet(target).select("hour_start", "item", "n"))
+    assert got == [(datetime(2021, 3, 1, 8), "Latte", 2), (datetime(2021, 3, 1, 9), "Bagel", 1),
+                   (datetime(2021, 3, 2, 12), "Latte", 1)]

@@ -126,9 +126,8 @@ def _committed(spark: SparkSession, target: str, kind: str, schema: str) -> Data
     except AnalysisException:
         return spark.createDataFrame([], schema)
     cols = [c.split()[0] for c in schema.split(", ")]
-    # One ledger row per run and file: the run list stays small.
-    return rows.where(F.col("kind") == kind).join(F.broadcast(runs), "run", "left_semi") \
-        .select(*cols)
+    # Spark broadcasts the run list when its measured size allows.
+    return rows.where(F.col("kind") == kind).join(runs, "run", "left_semi").select(*cols)
 
 
 def incremental_loaded(spark: SparkSession, target: str) -> DataFrame:
@@ -199,7 +198,7 @@ def merge_quarantine(spark: SparkSession, target: str) -> DataFrame:
     versions = spark.read.parquet(f"{target}/batches").select("version").distinct() \
         .where(F.col("version") <= version)
     data = spark.read.parquet(f"{target}/batches").where(F.col("kind") == "quarantined") \
-        .join(F.broadcast(versions), "version", "left_semi")
+        .join(versions, "version", "left_semi")
     return data.select("file_name", "line_no", "value")
 
 

@@ -29,16 +29,24 @@ def basket_sizes(sales: DataFrame) -> DataFrame:
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def pair_counts(pairs_source: DataFrame) -> DataFrame:
+def pair_counts(pairs_source: DataFrame, single_item_baskets: bool = True) -> DataFrame:
     """Baskets holding both items, for every unordered pair seen together.
 
     A self-join of (id, item) on the basket with ``a.item < b.item``: each
-    basket yields each of its pairs once.  Sort-merge join on ``id``; with
-    adaptive execution a basket holding a large share of the rows is split
-    across tasks by the skew-join handling.
+    basket yields each of its pairs once.  Baskets with a single item are
+    dropped first with a count over a window by basket; the join then reuses
+    that partitioning by ``id``, so both sides share one shuffle.  A basket
+    has one row per distinct item, so no window or join task holds more
+    than the item list; with adaptive execution a skewed join partition is
+    split across tasks.  Pass ``single_item_baskets=False`` when the input
+    has no single-item baskets.
     """
-    a = pairs_source.select(F.col("id"), F.col("item").alias("item_a"))
-    b = pairs_source.select(F.col("id"), F.col("item").alias("item_b"))
+    source = pairs_source.select("id", "item")
+    if single_item_baskets:
+        source = source.withColumn("_w", F.count(F.lit(1)).over(Window.partitionBy("id"))) \
+            .where(F.col("_w") >= 2).drop("_w")
+    a = source.select(F.col("id"), F.col("item").alias("item_a"))
+    b = source.select(F.col("id"), F.col("item").alias("item_b"))
     together = a.join(b, "id").where(F.col("item_a") < F.col("item_b"))
     return together.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
 
@@ -73,23 +81,32 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
         .where(F.col("baskets") >= min_baskets)
     level = _checkpointed(items.select(F.array("item").alias("items"), "baskets"))
     frequent_items = level.select(F.col("items")[0].alias("item"))
-    # Baskets restricted to frequent items; each frequent item is in at least
-    # min_baskets baskets, so there are at most (pairs / min_baskets) of them.
-    source = _checkpointed(pairs_source.join(frequent_items, "item"))
+    # Baskets restricted to frequent items.  Each frequent item is in at least
+    # min_baskets baskets, so there are at most (pairs / min_baskets) of them
+    # and the item list is small enough for Spark to broadcast.  Each row
+    # carries its basket's number of frequent items: level k only reads
+    # baskets with at least k of them, and the written width column lets the
+    # Parquet reader skip the rest.  A basket has one row per distinct
+    # frequent item, so the per-basket window is bounded by the item list.
+    kept = pairs_source.join(frequent_items, "item")
+    source = _checkpointed(kept.withColumn(
+        "width", F.count(F.lit(1)).over(Window.partitionBy("id"))))
     levels = [level]
     k = 1
     while max_size is None or k < max_size:
         k += 1
+        wide = source.where(F.col("width") >= k).select("id", "item")
         if k == 2:
             # Pairs come straight from the baskets: no candidate step needed.
-            counted = pair_counts(source).where(F.col("baskets") >= min_baskets)
+            counted = pair_counts(wide, single_item_baskets=False) \
+                .where(F.col("baskets") >= min_baskets)
             level = counted.select(F.array("item_a", "item_b").alias("items"), "baskets")
         else:
             cands = _checkpointed(_candidates(level, k))
             if cands.isEmpty():
                 break
             members = cands.select("cand", F.explode("items").alias("item"))
-            hits = source.join(members, "item").groupBy("id", "cand").agg(
+            hits = wide.join(members, "item").groupBy("id", "cand").agg(
                 F.count(F.lit(1)).alias("_hit")).where(F.col("_hit") == k)
             support = hits.groupBy("cand").agg(F.count(F.lit(1)).alias("baskets")) \
                 .where(F.col("baskets") >= min_baskets)

@@ -191,3 +191,20 @@ def test_gathered_list_and_map(spark, scale):
     assert list(entries) == [tuple(kv) for kv in ordered]
     (mapping,), = rows_of(sales.item_count_map(spark, folder))
     assert dict(mapping) == {k: v for k, v in raw if k is not None}
+
+
+def test_approx_top_merges_many_task_sketches(spark):
+    from tillsight.operators import approx
+    from tillsight.sources.tables import basket_lines
+    folder = tables("sf0.01")
+    exact = dict(duck_rows("SELECT item, count(*) FROM basket_lines WHERE item IS NOT NULL "
+                           "GROUP BY item", folder))
+    total = sum(exact.values())
+    spread = basket_lines(spark, folder).select("item").repartition(16)
+    got = rows_of(approx.approx_top(spread, "item", 10, fan_in=3))
+    assert len(got) == 10
+    for _, item, est in got:
+        assert abs(est - exact[item]) <= 0.001 * total
+    top = sorted(exact.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert {i for _, i, _ in got} == {i for i, _ in top} or \
+        all(exact[i] >= top[-1][1] - 0.002 * total for _, i, _ in got)

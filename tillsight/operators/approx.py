@@ -43,10 +43,23 @@ def approx_quantiles(df: DataFrame, value: str, probabilities: list[float],
         .select(F.get(qs, F.col("_i")).alias("q"), F.col("value").cast("long").alias("value"))
 
 
-def approx_top(df: DataFrame, key: str, k: int, tracked: int = TRACKED_ITEMS) -> DataFrame:
-    """The ``k`` most frequent non-null keys with estimated counts, ranked in ``pos``."""
-    sketch = df.where(F.col(key).isNotNull()).agg(
-        F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(tracked)).alias("_top"))
-    rows = sketch.select(F.explode("_top").alias("_e")).select(
+def approx_top(df: DataFrame, key: str, k: int, tracked: int = TRACKED_ITEMS,
+               fan_in: int | None = None) -> DataFrame:
+    """The ``k`` most frequent non-null keys with estimated counts, ranked in ``pos``.
+
+    Sketches merge as a two-level tree: every task builds one sketch, tasks
+    are grouped ``fan_in`` ways (by task number) and merged per group, and
+    the group sketches are merged once more.  No single task merges one
+    sketch per input task.  ``fan_in`` defaults to the shuffle partitions.
+    """
+    spark = df.sparkSession
+    fan_in = fan_in or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    named = df.where(F.col(key).isNotNull())
+    groups = named.groupBy((F.spark_partition_id() % F.lit(fan_in)).alias("_g")).agg(
+        F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("_sk"))
+    merged = groups.agg(F.call_function(
+        "approx_top_k_estimate", F.call_function("approx_top_k_combine", F.col("_sk")),
+        F.lit(k)).alias("_top"))
+    rows = merged.select(F.explode("_top").alias("_e")).select(
         F.col("_e.item").alias(key), F.col("_e.count").cast("long").alias("est"))
     return top_k(rows, key, k, value="est")

@@ -46,17 +46,17 @@ def test_feed_to_table_keeps_each_message_once(spark):
 
 
 def test_stream_day_and_item_counts(spark):
-    days = S.current_rows(spark, _run(spark, S.daily_counts), ["date"], S.DAILY_COUNTS_SCHEMA)
+    days = S.current_snapshot(spark, _run(spark, S.daily_counts), S.DAILY_COUNTS_SCHEMA)
     assert rows_of(days) == [("2021-02-26", 1), ("2021-03-01", 5), ("2021-03-04", 1)]
-    items = S.current_rows(spark, _run(spark, S.item_counts), ["item"], S.ITEM_COUNTS_SCHEMA)
+    items = S.current_snapshot(spark, _run(spark, S.item_counts), S.ITEM_COUNTS_SCHEMA)
     assert rows_of(items) == [("Bagel", 2), ("Latte", 3), ("Scone", 1), (None, 1)]
 
 
 def test_stream_day_items_and_top_item(spark):
-    lists = S.current_rows(spark, _run(spark, S.daily_items), ["date"], S.DAILY_ITEMS_SCHEMA)
+    lists = S.current_snapshot(spark, _run(spark, S.daily_items), S.DAILY_ITEMS_SCHEMA)
     assert rows_of(lists) == [("2021-02-26", ("Scone",)), ("2021-03-01", ("Bagel", "Latte")),
                               ("2021-03-04", ("Latte",))]
-    top = S.daily_top_item(spark, _run(spark, S.daily_item_counts))
+    top = S.current_snapshot(spark, _run(spark, S.daily_top_item), S.DAILY_TOP_ITEM_SCHEMA)
     assert rows_of(top) == [("2021-02-26", "Scone", 1), ("2021-03-01", "Bagel", 2),
                             ("2021-03-04", "Latte", 1)]
 

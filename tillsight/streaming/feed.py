@@ -2,7 +2,7 @@
 
 The feed arrives as Parquet files of sale messages in the order the
 collector received them.  Tills resend about one message in a hundred; a
-resend is an exact copy (same ``msg_id``) that arrives a little later.
+resend is an exact copy (same ``msg_id``) that may arrive much later.
 
 Resends are dropped by ``msg_id`` with Spark's streaming deduplication.
 Nothing is assumed about arrival order, so by default every id seen is
@@ -14,16 +14,20 @@ watermark on ``sent_at``.  Sale-time lateness does not matter here: counts
 per sale day keep one state row per day and accept a message however long
 after the sale it comes.
 
-Aggregated results go to a change log: each micro-batch writes the rows it
-updated to ``<target>/batch=<id>`` (overwriting on a retry of the same
-batch), and the current result is, per key, the row of the latest batch.
-Append-only results use Spark's file sink, which commits each batch once.
-With the checkpoint folder kept, a stopped query restarts where it left
-off without losing or repeating a message.
+Aggregated results are kept as snapshots: each micro-batch merges the rows
+it updated into the previous batch's snapshot (replacing updated keys,
+adding new ones) and writes ``<target>/snapshot=<batch id>``, overwriting
+on a retry of the same batch.  A snapshot has one row per day or item, so
+a batch costs the size of the result, not of the history.  Append-only
+results use Spark's file sink, which commits each batch once.  With the
+checkpoint folder kept, a stopped query restarts where it left off without
+losing or repeating a message.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +38,7 @@ from tillsight.operators.approx import HLL_LG_K
 from tillsight.operators.ranking import top_k_per_group
 from tillsight.sources.tables import FEED_SCHEMA
 
+
 def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed folder as a stream of messages."""
     reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
@@ -57,27 +62,55 @@ def unique_messages(feed: DataFrame, resend_horizon: str | None = None) -> DataF
         .dropDuplicatesWithinWatermark(["msg_id"])
 
 
-# ---------------------------------------------------------------- sinks
+# ---------------------------------------------------------------- snapshot sink
+
+def _snapshot(target: str, batch_id: int) -> str:
+    return f"{target}/snapshot={batch_id}"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-def to_change_log(updates: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
-    """Write each micro-batch's updated rows to ``<target>/batch=<id>``."""
+
+def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: updated rows replace the previous rows of their keys (nulls match)."""
+    def merge(previous: DataFrame, updates: DataFrame) -> DataFrame:
+        same = [previous[k].eqNullSafe(updates[k]) for k in keys]
+        cond = same[0]
+        for more in same[1:]:
+            cond = cond & more
+        kept = previous.join(updates, cond, "left_anti")
+        return kept.unionByName(updates.select(*previous.columns))
+    return merge
+
+
+def to_snapshots(updates: DataFrame, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                 target: str, checkpoint: str) -> DataStreamWriter:
+    """Merge each micro-batch's updated rows into the result snapshot."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        spark = batch.sparkSession
+        previous = _read_or_empty(spark, _snapshot(target, batch_id - 1), schema)
+        merged = merge(previous, batch.select(*previous.columns))
+        merged.write.mode("overwrite").parquet(_snapshot(target, batch_id))
 
     return (updates.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint))
 
 
-def current_rows(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the row of the latest batch in a change log."""
+def current_snapshot(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The latest snapshot below ``target``; empty before the first batch."""
     try:
-        log = spark.read.parquet(target)
+        files = spark.read.parquet(target).inputFiles()
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    ids = {int(part.split("=", 1)[1]) for f in files for part in f.split("/")
+           if part.startswith("snapshot=")}
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return _read_or_empty(spark, _snapshot(target, max(ids)), schema)
 
 
 def to_table(rows: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
@@ -103,57 +136,63 @@ def feed_to_table(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWr
     return to_table(unique_messages(feed), target, checkpoint)
 
 
+DAILY_COUNTS_SCHEMA = "date string, n bigint"
+
+
 def daily_counts(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Messages per sale day, each ``msg_id`` counted once, however late."""
     counts = unique_messages(feed).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-    return to_change_log(counts, target, checkpoint)
+    return to_snapshots(counts, DAILY_COUNTS_SCHEMA, replace_keys(["date"]), target, checkpoint)
 
 
-DAILY_COUNTS_SCHEMA = "date string, n bigint"
+ITEM_COUNTS_SCHEMA = "item string, n bigint"
 
 
 def item_counts(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Messages per item text (null items as one row), each ``msg_id`` once."""
     counts = unique_messages(feed).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    return to_change_log(counts, target, checkpoint)
+    return to_snapshots(counts, ITEM_COUNTS_SCHEMA, replace_keys(["item"]), target, checkpoint)
 
 
-ITEM_COUNTS_SCHEMA = "item string, n bigint"
+DAILY_ITEMS_SCHEMA = "date string, items array<string>"
 
 
 def daily_items(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Distinct non-null items per sale day; resends cannot change a set."""
     sets = feed.groupBy("date").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    return to_change_log(sets, target, checkpoint)
+    return to_snapshots(sets, DAILY_ITEMS_SCHEMA, replace_keys(["date"]), target, checkpoint)
 
 
-DAILY_ITEMS_SCHEMA = "date string, items array<string>"
+DAILY_TOP_ITEM_SCHEMA = "date string, item string, n bigint"
 
 
-def daily_item_counts(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
-    """Messages per (sale day, non-null item), each ``msg_id`` once."""
-    named = unique_messages(feed).where(F.col("item").isNotNull())
-    counts = named.groupBy("date", "item").agg(F.count(F.lit(1)).alias("n"))
-    return to_change_log(counts, target, checkpoint)
+def _keep_top(previous: DataFrame, updates: DataFrame) -> DataFrame:
+    """New top item per day from the previous tops and the updated (day, item) counts.
 
+    Counts only grow, so an item not updated in this batch cannot overtake
+    the previous top of its day: the previous top and the day's updated items
+    are the only candidates.  Ties go to the first item in code-point order.
+    """
+    candidates = previous.unionByName(updates)
+    return top_k_per_group(candidates, "date", "item", 1).select("date", "item", "n")
 
-DAILY_ITEM_COUNTS_SCHEMA = "date string, item string, n bigint"
 
+def daily_top_item(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
+    """The best-selling item of each sale day, each ``msg_id`` counted once."""
+    named = unique_messages(feed).where(F.col("item").isNotNull())
+    counts = named.groupBy("date", "item").agg(F.count(F.lit(1)).alias("n"))
+    return to_snapshots(counts, DAILY_TOP_ITEM_SCHEMA, _keep_top, target, checkpoint)
 
-def daily_top_item(spark: SparkSession, target: str) -> DataFrame:
-    """The best-selling item per day from the current (day, item) counts."""
-    counts = current_rows(spark, target, ["date", "item"], DAILY_ITEM_COUNTS_SCHEMA)
-    return top_k_per_group(counts, "date", "item", 1).select("date", "item", "n")
+
+APPROX_DAILY_BASKETS_SCHEMA = "date string, est bigint"
 
 
 def approx_daily_baskets(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Estimated distinct baskets per sale day; one fixed-size sketch per day in state."""
-    sketches = feed.groupBy("date").agg(
+    estimates = feed.groupBy("date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("long").alias("est"))
-    return to_change_log(sketches, target, checkpoint)
-
-
-APPROX_DAILY_BASKETS_SCHEMA = "date string, est bigint"
+    return to_snapshots(estimates, APPROX_DAILY_BASKETS_SCHEMA, replace_keys(["date"]),
+                        target, checkpoint)
 
 
 def windowed_item_counts(feed: DataFrame, target: str, checkpoint: str,

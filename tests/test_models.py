@@ -59,3 +59,33 @@ def test_daily_forecast_beats_flat_mean_on_held_out_weeks(spark):
     model_error = sum(abs(predicted[d] - n) for d, n in test.items())
     flat_error = sum(abs(mean - n) for n in test.values())
     assert model_error < flat_error
+
+
+def test_suggestions_beat_popularity_on_held_out_baskets(spark):
+    from pyspark.sql import Window
+    from tillsight.plans.baskets import popular_items
+    pairs = B.basket_items(basket_lines(spark, tables("sf0.1")))
+    # Every tenth basket (by a hash of its id) is held out of the rules.
+    held = F.xxhash64("id") % 10 == 0
+    train, test = pairs.where(~held), pairs.where(held)
+    count = train.select("id").distinct().count()
+    need = B.min_baskets_for(count)
+    support = train.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    frequent = support.where(F.col("baskets") >= need)
+    rules = B.association_rules(B.pair_counts(train.join(frequent.select("item"), "item")),
+                                frequent, count, need)
+    # Hide the last item (by name) of every held-out basket with two or more.
+    last = Window.partitionBy("id").orderBy(F.col("item").desc())
+    ranked = test.withColumn("r", F.row_number().over(last)) \
+        .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("id"))) \
+        .where(F.col("size") >= 2)
+    hidden = ranked.where(F.col("r") == 1).select("id", "item")
+    shown = ranked.where(F.col("r") > 1).select("id", "item")
+    popular = popular_items(train, count, 11)
+
+    def hit_rate(suggestions):
+        return suggestions.join(hidden, ["id", "item"]).count() / hidden.count()
+
+    with_rules = hit_rate(B.completion_suggestions(shown, rules, 3, popular))
+    popularity = hit_rate(B.completion_suggestions(shown, rules.limit(0), 3, popular))
+    assert with_rules > popularity

@@ -168,18 +168,28 @@ def association_rules(pairs: DataFrame, item_baskets: DataFrame, basket_count: i
         (confidence / (F.col("_cons").cast("double") / F.lit(float(basket_count)))).alias("lift"))
 
 
-def completion_suggestions(basket_pairs: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
+def completion_suggestions(basket_pairs: DataFrame, rules: DataFrame, k: int = 3,
+                           popular: list[tuple[str, float]] | None = None) -> DataFrame:
     """Up to ``k`` items to suggest per basket, from 'who buys A also buys B' rules.
 
     A basket's candidates are the consequents of rules whose antecedent it
-    holds and whose consequent it lacks; each scores the best confidence
-    and the best lift among its rules, and candidates rank by confidence,
-    then lift, then name.  Rules are few (only frequent
-    pairs), and the join from basket items to rules is an equi-join on the
-    item, split across tasks for hot items by adaptive skew handling.
+    holds and whose consequent it lacks, scored by the best confidence (the
+    share of baskets with the antecedent that also hold the item).  The most
+    popular items, scored by their share of all baskets, are candidates for
+    every basket, so a basket whose items have no rules still gets
+    suggestions and a rule only wins where it beats plain popularity.
+    Candidates rank by score, then lift, then name.  Rules are few (only
+    frequent pairs); the join from basket items to rules is an equi-join on
+    the item, split across tasks for hot items by adaptive skew handling.
     """
     hits = basket_pairs.join(rules.withColumnRenamed("antecedent", "item"), "item") \
         .select("id", F.col("consequent").alias("item"), "confidence", "lift")
+    if popular:
+        prior = F.array(*[F.struct(F.lit(item).alias("item"), F.lit(float(share)).alias("confidence"),
+                                   F.lit(1.0).alias("lift")) for item, share in popular])
+        baskets = basket_pairs.select("id").distinct()
+        hits = hits.unionByName(
+            baskets.select("id", F.explode(prior).alias("_p")).select("id", "_p.*"))
     best = hits.groupBy("id", "item").agg(F.max("confidence").alias("confidence"),
                                           F.max("lift").alias("lift"))
     fresh = best.join(basket_pairs, ["id", "item"], "left_anti")

@@ -89,3 +89,26 @@ def test_suggestions_beat_popularity_on_held_out_baskets(spark):
     with_rules = hit_rate(B.completion_suggestions(shown, rules, 3, popular))
     popularity = hit_rate(B.completion_suggestions(shown, rules.limit(0), 3, popular))
     assert with_rules > popularity
+
+
+def test_item_forecast_beats_flat_recent_mean_on_held_out_days(spark):
+    from tillsight.functions.dates import calendar_date
+    from tillsight.operators.forecast import weekday_scaled_mean
+    sales = basket_lines(spark, tables("sf0.1")).where(F.col("item").isNotNull()) \
+        .select("item", calendar_date("date").alias("day")).where(F.col("day").isNotNull()) \
+        .cache()
+    model_error = flat_error = 0.0
+    # Six held-out weeks at the end of the log, one forecast per day.
+    for offset in range(42):
+        target = date(2023, 10, 1) + timedelta(days=offset)
+        actual = {r[0]: r[1] for r in sales.where(F.col("day") == F.lit(target))
+                  .groupBy("item").count().collect()}
+        predicted = {r[0]: r[2] for r in weekday_scaled_mean(sales, target).collect()}
+        flat = {r[0]: r[1] / 28 for r in sales.where(
+            (F.col("day") >= F.lit(target - timedelta(days=28))) & (F.col("day") < F.lit(target)))
+            .groupBy("item").count().collect()}
+        items = set(actual) | set(flat)
+        model_error += sum(abs(predicted.get(i, 0) - actual.get(i, 0)) for i in items)
+        flat_error += sum(abs(flat.get(i, 0) - actual.get(i, 0)) for i in items)
+    sales.unpersist()
+    assert model_error < flat_error

@@ -9,6 +9,7 @@ the fit is small whatever the size of the log.
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -53,3 +54,36 @@ def forecast_days(spark: SparkSession, model, first_day: str, days: int) -> Data
     return model.transform(assembled).select(
         F.date_format("day", "yyyy-MM-dd").alias("date"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"))
+
+
+def weekday_scaled_mean(item_days: DataFrame, target: date, recent_days: int = 28,
+                        season_weeks: int = 52) -> DataFrame:
+    """Per item, lines expected on ``target``: recent daily mean times a weekday factor.
+
+    ``item_days`` holds one row per sale line with ``item`` and ``day`` (a
+    date).  The item's mean over the ``recent_days`` before ``target`` (days
+    without sales count as zero) is scaled by how busy ``target``'s weekday
+    is: the shop's lines per such weekday over the ``season_weeks`` before
+    it, divided by its lines per day over the same span.  The factor pools
+    all items, so it is stable even for rarely sold ones.  Items that did not
+    sell in the recent window are left out.
+    """
+    season_start = target - timedelta(days=7 * season_weeks)
+    history = item_days.where((F.col("day") >= F.lit(season_start))
+                              & (F.col("day") < F.lit(target)))
+    same_weekday = F.dayofweek("day") == F.dayofweek(F.lit(target))
+    totals = history.agg(F.count(F.lit(1)).alias("lines"),
+                         F.count(F.when(same_weekday, 1)).alias("weekday_lines"),
+                         F.min("day").alias("first")).first()
+    factor = 1.0
+    if totals["lines"]:
+        span = (target - max(totals["first"], season_start)).days
+        weekdays = sum(1 for d in range(1, span + 1) if (target - timedelta(days=d)).weekday()
+                       == target.weekday())
+        if weekdays:
+            factor = (totals["weekday_lines"] / weekdays) / (totals["lines"] / span)
+    recent = item_days.where((F.col("day") >= F.lit(target - timedelta(days=recent_days)))
+                             & (F.col("day") < F.lit(target)))
+    return recent.groupBy("item").agg(
+        (F.count(F.lit(1)) / F.lit(float(recent_days)) * F.lit(factor)).alias("forecast")) \
+        .select("item", F.lit(target.isoformat()).alias("date"), "forecast")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_date, day_index
-from tillsight.operators.forecast import FEATURES, fit_daily_model, forecast_days
+from tillsight.operators.forecast import (FEATURES, fit_daily_model, forecast_days,
+                                          weekday_scaled_mean)
 from tillsight.operators.trend import line_fit
 from tillsight.sources.tables import basket_lines
 
@@ -58,27 +59,16 @@ def daily_volume_forecast(spark: SparkSession, tables: str,
     return forecast_days(spark, model, start, days)
 
 
-ITEM_DEMAND_WEEKS = 4
+def item_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next-day lines per item, for the day after the log's last selling day.
 
-
-def item_demand_forecast(spark: SparkSession, tables: str,
-                         weeks: int = ITEM_DEMAND_WEEKS) -> DataFrame:
-    """Next-day lines per item: its mean on the same weekday over the last ``weeks`` weeks.
-
-    The forecast day is the day after the log's last selling day.  Weeks in
-    which the item did not sell on that weekday count as zero; items that
-    did not sell in the window are left out.
+    Each item's daily mean over the last four weeks, scaled by how busy that
+    weekday is for the shop over the last year (see
+    :func:`tillsight.operators.forecast.weekday_scaled_mean`).
     """
     sales = basket_lines(spark, tables).where(F.col("item").isNotNull()) \
         .select("item", calendar_date("date").alias("day")).where(F.col("day").isNotNull())
     last = sales.agg(F.max("day")).first()[0]
     if last is None:
         return spark.createDataFrame([], "item string, date string, forecast double")
-    target = last + timedelta(days=1)
-    window_start = target - timedelta(days=7 * weeks)
-    same_weekday = sales.where(
-        (F.col("day") >= F.lit(window_start)) & (F.col("day") < F.lit(target))
-        & (F.dayofweek("day") == F.dayofweek(F.lit(target))))
-    return same_weekday.groupBy("item").agg(
-        (F.count(F.lit(1)) / F.lit(float(weeks))).alias("forecast")) \
-        .select("item", F.lit(target.isoformat()).alias("date"), "forecast")
+    return weekday_scaled_mean(sales, last + timedelta(days=1))

@@ -119,14 +119,36 @@ def to_table(rows: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
             .option("path", target).option("checkpointLocation", checkpoint))
 
 
-def run_available(writer: DataStreamWriter) -> None:
+def _start(writer: DataStreamWriter, spark: SparkSession | None, state_partitions: int | None):
+    """Start a query, with ``state_partitions`` shuffle partitions on its first start.
+
+    A streaming query fixes its state partitions when it first starts (later
+    restarts keep them) and runs without adaptive coalescing, so the count
+    should fit the stream rather than the session's batch default.  The
+    session setting is changed only while the query starts: Spark copies the
+    session for the query before ``start`` returns.
+    """
+    if state_partitions is None or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_available(writer: DataStreamWriter, spark: SparkSession | None = None,
+                  state_partitions: int | None = None) -> None:
     """Process everything that has arrived, then stop (one restart per call)."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _start(writer.trigger(availableNow=True), spark, state_partitions).awaitTermination()
 
 
-def run_every(writer: DataStreamWriter, interval: str = "1 minute"):
+def run_every(writer: DataStreamWriter, interval: str = "1 minute",
+              spark: SparkSession | None = None, state_partitions: int | None = None):
     """Start the query for good, one micro-batch per ``interval``; returns the handle."""
-    return writer.trigger(processingTime=interval).start()
+    return _start(writer.trigger(processingTime=interval), spark, state_partitions)
 
 
 # ---------------------------------------------------------------- jobs

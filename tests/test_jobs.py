@@ -179,3 +179,10 @@ def test_command_line_runs_the_report(spark, capsys):
     main(["report", folder, out])
     assert "Latte" in capsys.readouterr().out
     assert len(_read_text(spark, f"{out}/day-list-count")) == 4
+
+
+def test_sales_report_can_drop_headers(spark):
+    folder = _folder("\n".join(TINY) + "\n", "\n".join(TINY) + "\n")
+    got = rows_of(jobs.sales_report(spark, folder, work_folder(spark, "t"), drop_headers=True))
+    _, _, report = _expected(TINY[1:] * 2)
+    assert got == report

@@ -1,7 +1,7 @@
 """Command line: run a whole job on a folder of till export files.
 
-    python -m tillsight report  <input folder> <output prefix>
-    python -m tillsight export  <input folder> <output prefix>
+    python -m tillsight report  <input folder> <output prefix> [--drop-headers]
+    python -m tillsight export  <input folder> <output prefix> [--drop-headers]
     python -m tillsight first-field <input folder> <output prefix>
 
 ``report`` writes per-day line counts and item lists and prints the item
@@ -31,9 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input_folder")
     parser.add_argument("output_prefix")
+    parser.add_argument("--drop-headers", action="store_true",
+                        help="leave header lines out instead of counting them as data")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or local_session()
-    result = JOBS[args.job](spark, args.input_folder, args.output_prefix)
+    options = {"drop_headers": True} if args.drop_headers and args.job != "first-field" else {}
+    result = JOBS[args.job](spark, args.input_folder, args.output_prefix, **options)
     result.show(40, truncate=False)
 
 

@@ -54,15 +54,22 @@ def rankings(items: DataFrame) -> DataFrame:
         .unionByName(tagged(ranking.bottom_k(items, "item", 10), "bottom10"))
 
 
-def sales_report(spark: SparkSession, input_folder: str, output_prefix: str) -> DataFrame:
+def _export_lines(spark: SparkSession, input_folder: str, drop_headers: bool) -> DataFrame:
+    lines = L.read_lines(spark, input_folder)
+    return lines.where(~L.is_header()) if drop_headers else lines
+
+
+def sales_report(spark: SparkSession, input_folder: str, output_prefix: str,
+                 drop_headers: bool = False) -> DataFrame:
     """The main job: day counts and day item lists as tuple text, item rankings returned.
 
-    Every line, header included, must split into exactly four fields or the
-    job fails.  Writes ``<prefix>/day-list-count`` with one ``(date, n)``
-    line per day and ``<prefix>/daily-items-list`` with one
-    ``(date, [items])`` line per day.
+    Every line must split into exactly four fields or the job fails.  Header
+    lines are data (day ``Date``, item ``Item``) unless ``drop_headers``.
+    Writes ``<prefix>/day-list-count`` with one ``(date, n)`` line per day
+    and ``<prefix>/daily-items-list`` with one ``(date, [items])`` line per
+    day.
     """
-    grid = sales_grid(L.parse_strict(L.read_lines(spark, input_folder)))
+    grid = sales_grid(L.parse_strict(_export_lines(spark, input_folder, drop_headers)))
     files.write_key_counts(day_counts(grid), "date", "n", f"{output_prefix}/day-list-count")
     files.write_key_lists(day_items(grid), "date", "items", f"{output_prefix}/daily-items-list")
     return rankings(item_totals(grid))
@@ -71,13 +78,15 @@ def sales_report(spark: SparkSession, input_folder: str, output_prefix: str) ->
 EXPORT_OUTPUTS = ("day_counts", "day_items", "max_item", "min_item")
 
 
-def sales_export(spark: SparkSession, input_folder: str, output_prefix: str) -> DataFrame:
+def sales_export(spark: SparkSession, input_folder: str, output_prefix: str,
+                 drop_headers: bool = False) -> DataFrame:
     """The export job: four text outputs, returned as (output, line) rows read back.
 
     ``day_counts`` and ``day_items`` hold tuple text per day; ``max_item``
     and ``min_item`` hold the bare name of the most and least sold item.
+    Lines are checked and headers treated as in :func:`sales_report`.
     """
-    grid = sales_grid(L.parse_strict(L.read_lines(spark, input_folder)))
+    grid = sales_grid(L.parse_strict(_export_lines(spark, input_folder, drop_headers)))
     items = item_totals(grid)
     files.write_key_counts(day_counts(grid), "date", "n", f"{output_prefix}/day_counts")
     files.write_key_lists(day_items(grid), "date", "items", f"{output_prefix}/day_items")

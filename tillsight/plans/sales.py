@@ -8,7 +8,7 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_date, iso_date, valid_hour
@@ -79,6 +79,23 @@ def daily_item_counts(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.count_by(_sales(spark, tables).select("date", "item"), "date", "item")
 
 
+ITEM_DAILY_SHARE_SQL = """
+SELECT date, item, n, n / sum(n) OVER (PARTITION BY date) AS share
+FROM (SELECT date, item, count(*) AS n FROM basket_lines WHERE item IS NOT NULL
+      GROUP BY date, item)"""
+
+
+def item_daily_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Each item's share of the day's named lines, to spot items gaining or losing ground.
+
+    The window by day runs over the (day, item) counts, so a day's task holds
+    one row per item sold that day, however busy the day.
+    """
+    grid = keyed.count_by(_named_items(spark, tables).select("date", "item"), "date", "item")
+    day = Window.partitionBy("date")
+    return grid.withColumn("share", F.col("n") / F.sum("n").over(day))
+
+
 DAILY_TOP_ITEM_SQL = """
 SELECT date, item, n FROM (
   SELECT date, item, n, row_number() OVER (PARTITION BY date ORDER BY n DESC, item) AS r

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import calendar_date, day_index
+from tillsight.functions.dates import calendar_date, date_text_between, day_index
 from tillsight.operators.forecast import (FEATURES, fit_daily_model, forecast_days,
                                           weekday_scaled_mean)
 from tillsight.operators.trend import line_fit
@@ -66,9 +66,14 @@ def item_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
     weekday is for the shop over the last year (see
     :func:`tillsight.operators.forecast.weekday_scaled_mean`).
     """
-    sales = basket_lines(spark, tables).where(F.col("item").isNotNull()) \
-        .select("item", calendar_date("date").alias("day")).where(F.col("day").isNotNull())
-    last = sales.agg(F.max("day")).first()[0]
+    log = basket_lines(spark, tables)
+    last = log.select(F.max(calendar_date("date"))).first()[0]
     if last is None:
         return spark.createDataFrame([], "item string, date string, forecast double")
-    return weekday_scaled_mean(sales, last + timedelta(days=1))
+    target = last + timedelta(days=1)
+    # Only the last year is read: the range test on the date text reaches the scan.
+    recent = log.where(F.col("item").isNotNull()
+                       & date_text_between("date", target - timedelta(days=7 * 52), target))
+    sales = recent.select("item", calendar_date("date").alias("day")) \
+        .where(F.col("day").isNotNull())
+    return weekday_scaled_mean(sales, target)

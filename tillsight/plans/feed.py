@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import utc_day
+from tillsight.functions.dates import iso_date, utc_day
 from tillsight.operators import keyed
 from tillsight.sources.tables import basket_lines, till_feed
 
@@ -46,12 +46,15 @@ FROM m GROUP BY date"""
 def late_messages(feed: DataFrame) -> DataFrame:
     """Per sale day: messages, messages sent on a later UTC day, and the largest delay.
 
+    A sale date that is not a real ``yyyy-MM-dd`` date has no delay: its
+    messages are counted in ``n`` only.
+
     Copies of a message share every column, so one row per (msg_id, date,
     delay) is one message.
     """
     delays = feed.select(
         "msg_id", "date",
-        F.datediff(utc_day("sent_at"), F.to_date("date", "yyyy-MM-dd")).alias("delay")
+        F.datediff(utc_day("sent_at"), iso_date("date")).alias("delay")
     ).distinct()
     return delays.groupBy("date").agg(
         F.count(F.lit(1)).alias("n"),

@@ -63,6 +63,8 @@ def ranked_with_ties(df: DataFrame, key: str, k: int, value: str = "n",
     no more than one.
     """
     levels = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    # The running sum sees one row per distinct value: d distinct counts need
+    # at least 1 + 2 + ... + d rows, so there are fewer than sqrt(2 * rows).
     ahead = Window.orderBy(F.col(value).desc() if descending else F.col(value).asc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.withColumn(

@@ -88,6 +88,7 @@ def late_entries(sales: DataFrame, blocks: int | None = None) -> DataFrame:
             .transform(baskets.withColumn("_x", num)).drop("_x")
     else:
         blocked = baskets.withColumn("block", F.lit(0.0))
+    # One row per block (at most `blocks`) in the running maximum over blocks.
     block_max = blocked.groupBy("block").agg(F.max("sold_at").alias("_bmax"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("block", F.max("_bmax").over(earlier).alias("_carried"))

@@ -70,6 +70,27 @@ def daily_basket_counts(spark: SparkSession, tables: str) -> DataFrame:
         .select("date", "baskets", "lines")
 
 
+DAILY_BASKET_VALUE_SQL = """
+SELECT date, count(*) AS baskets, sum(size) AS lines, avg(size) AS mean_size,
+       max(size) AS largest
+FROM (SELECT date, id, count(*) AS size FROM basket_lines WHERE id IS NOT NULL
+      GROUP BY date, id)
+GROUP BY date"""
+
+
+def daily_basket_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: baskets, their lines, mean lines per basket and the largest basket.
+
+    A basket is a distinct id within the day's rows; rows with a null id are
+    left out.  Two aggregations, both partial before their shuffle.
+    """
+    sized = keyed.count_by(_sales(spark, tables).where(F.col("id").isNotNull())
+                           .select("date", "id"), "date", "id", name="size")
+    return sized.groupBy("date").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("size").alias("lines"),
+        F.avg("size").alias("mean_size"), F.max("size").alias("largest"))
+
+
 DAILY_ITEM_COUNTS_SQL = """
 SELECT date, item, count(*) AS n FROM basket_lines GROUP BY date, item"""
 

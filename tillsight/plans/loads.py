@@ -90,19 +90,38 @@ def pending_lines(lines: DataFrame, target: str) -> DataFrame:
     return lines.join(done, "file_name", "left_anti")
 
 
+RUN_SCHEMA = ("file_name string, line_no bigint, date string, time string, id string, "
+              "item string, value string, kind string")
+
+
 def stage_run(lines: DataFrame, target: str) -> str | None:
-    """Write the rows of not-yet-loaded files under a new run; None if there are none."""
+    """Write the lines of not-yet-loaded files under a new run; None if there are none.
+
+    One pass over the input: header lines are kept too (as kind ``header``),
+    so that the run's files, header-only ones included, can be read back
+    from the run itself when it is committed.
+    """
     fresh = pending_lines(lines, target)
-    if fresh.isEmpty():
-        return None
     run = uuid.uuid4().hex
-    write_load(fresh, f"{target}/rows/run={run}")
+    folder = f"{target}/rows/run={run}"
+    rows = classified_rows(fresh).unionByName(
+        fresh.where(L.is_header()).select(
+            "file_name", "line_no", *[F.lit(None).cast("string").alias(n) for n in L.FIELDS],
+            F.lit(None).cast("string").alias("value"), F.lit("header").alias("kind")))
+    rows.write.mode("errorifexists").partitionBy("kind").parquet(folder)
+    if _run_files(lines.sparkSession, target, run).isEmpty():
+        return None
     return run
 
 
-def commit_run(lines: DataFrame, target: str, run: str) -> None:
+def _run_files(spark: SparkSession, target: str, run: str) -> DataFrame:
+    written = spark.read.schema(RUN_SCHEMA).parquet(f"{target}/rows/run={run}")
+    return written.select("file_name").distinct()
+
+
+def commit_run(spark: SparkSession, target: str, run: str) -> None:
     """Record the files of a staged run in the ledger, which makes its rows visible."""
-    files = pending_lines(lines, target).select("file_name").distinct()
+    files = _run_files(spark, target, run)
     files.coalesce(1).write.mode("errorifexists").parquet(f"{target}/ledger/run={run}")
 
 
@@ -115,7 +134,7 @@ def load_new_files(lines: DataFrame, target: str) -> str | None:
     """
     run = stage_run(lines, target)
     if run is not None:
-        commit_run(lines, target, run)
+        commit_run(lines.sparkSession, target, run)
     return run
 
 

@@ -104,19 +104,27 @@ def stage_run(lines: DataFrame, target: str) -> str | None:
     fresh = pending_lines(lines, target)
     run = uuid.uuid4().hex
     folder = f"{target}/rows/run={run}"
-    rows = classified_rows(fresh).unionByName(
-        fresh.where(L.is_header()).select(
-            "file_name", "line_no", *[F.lit(None).cast("string").alias(n) for n in L.FIELDS],
-            F.lit(None).cast("string").alias("value"), F.lit("header").alias("kind")))
-    rows.write.mode("errorifexists").partitionBy("kind").parquet(folder)
-    if _run_files(lines.sparkSession, target, run).isEmpty():
+    _with_headers(fresh).write.mode("errorifexists").partitionBy("kind").parquet(folder)
+    if _files_in(lines.sparkSession, folder).isEmpty():
         return None
     return run
 
 
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Classified rows plus one ``header`` row per header line, so every file shows."""
+    headers = lines.where(L.is_header()).select(
+        "file_name", "line_no", *[F.lit(None).cast("string").alias(n) for n in L.FIELDS],
+        F.lit(None).cast("string").alias("value"), F.lit("header").alias("kind"))
+    return classified_rows(lines).unionByName(headers)
+
+
+def _files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct file names written below a run or batch folder (empty if none)."""
+    return spark.read.schema(RUN_SCHEMA).parquet(folder).select("file_name").distinct()
+
+
 def _run_files(spark: SparkSession, target: str, run: str) -> DataFrame:
-    written = spark.read.schema(RUN_SCHEMA).parquet(f"{target}/rows/run={run}")
-    return written.select("file_name").distinct()
+    return _files_in(spark, f"{target}/rows/run={run}")
 
 
 def commit_run(spark: SparkSession, target: str, run: str) -> None:
@@ -193,19 +201,21 @@ def merge_day_counts(lines: DataFrame, target: str) -> int | None:
     spark = lines.sparkSession
     done = _count_versions(spark, target).select("file_name")
     fresh = lines.join(done, "file_name", "left_anti")
-    if fresh.isEmpty():
-        return None
     previous = current_version(spark, target)
     version = 0 if previous is None else previous + 1
-    # One pass classifies the batch: loaded rows and quarantined lines.
+    # One pass over the new lines classifies the batch (loaded, quarantined,
+    # header); everything after reads the written batch.
     staged = f"{target}/batches/version={version}"
-    write_load(fresh, staged, mode="overwrite")
+    _with_headers(fresh).write.mode("overwrite").partitionBy("kind").parquet(staged)
+    files = _files_in(spark, staged)
+    if files.isEmpty():
+        return None
     batch = loaded(spark, staged).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
     merged = stored_day_counts(spark, target).unionByName(batch) \
         .groupBy("date").agg(F.sum("n").alias("n"))
     merged.write.mode("overwrite").parquet(f"{target}/counts/version={version}")
-    files = fresh.select("file_name").distinct().withColumn("version", F.lit(version).cast("long"))
-    files.coalesce(1).write.mode("overwrite").parquet(f"{target}/counted/v={version}")
+    files.withColumn("version", F.lit(version).cast("long")).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{target}/counted/v={version}")
     return version
 
 

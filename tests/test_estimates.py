@@ -33,8 +33,9 @@ def test_distinct_estimates(spark, name, sql, scale):
     assert not bad
 
 
-def test_quantiles_are_day_counts_at_rank(spark):
-    folder = tables("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_are_day_counts_at_rank(spark, scale):
+    folder = tables(scale)
     counts = [r[1] for r in duck_rows("SELECT date, count(*) FROM basket_lines GROUP BY date",
                                       folder)]
     days = len(counts)
@@ -101,8 +102,9 @@ def _brute_force_itemsets(folder):
     return found, by_basket, need
 
 
-def test_frequent_itemsets_and_rules_brute_force(spark):
-    folder = tables("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frequent_itemsets_and_rules_brute_force(spark, scale):
+    folder = tables(scale)
     found, by_basket, need = _brute_force_itemsets(folder)
     got = rows_of(baskets.frequent_itemsets(spark, folder))
     assert got == sorted(((k, len(k), v) for k, v in found.items()), key=repr)

@@ -1,4 +1,4 @@
-"""Python tuple text, the line format of the original sales jobs.
+"""Python tuple text, the line format of the report and export jobs.
 
 A keyed count is written as ``('2021-03-01', 5)`` and a keyed list as
 ``('2021-03-01', ['Bagel', "Miller's mix"])``: exactly what Python 3 prints

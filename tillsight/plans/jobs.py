@@ -1,7 +1,7 @@
 """Whole jobs: a folder of till export files in, report files out.
 
-``sales_report`` and ``sales_export`` are the two original batch jobs;
-``first_field_daily_counts`` is the tutorial's first job and
+``sales_report`` and ``sales_export`` are the main report and export jobs;
+``first_field_daily_counts`` is the simplest day count, by first field, and
 ``table_sales_report`` runs the main report on the stored sales table.
 
 Every job reads its input once.  The lines are reduced to a (date, item)
@@ -102,7 +102,7 @@ def sales_export(spark: SparkSession, input_folder: str, output_prefix: str,
 
 def first_field_daily_counts(spark: SparkSession, input_folder: str,
                              output_prefix: str) -> DataFrame:
-    """The tutorial's first job: lines per first field, accepting any line.
+    """Lines per first field (the text before the first comma), accepting any line.
 
     Writes ``<prefix>/day-list-count`` as ``(date, n)`` tuple text and
     returns the counts read back from the written lines' source.

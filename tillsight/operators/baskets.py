@@ -61,7 +61,7 @@ def min_baskets_for(basket_count: int, share: float = 0.005, floor: int = 2) ->
     return max(floor, need)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
     """Write a level once to the shared checkpoint folder, cutting the lineage."""
     return materialize(df, "itemsets")
 
@@ -79,7 +79,7 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
     """
     items = pairs_source.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)
-    level = _checkpointed(items.select(F.array("item").alias("items"), "baskets"))
+    level = _written(items.select(F.array("item").alias("items"), "baskets"))
     frequent_items = level.select(F.col("items")[0].alias("item"))
     # Baskets restricted to frequent items.  Each frequent item is in at least
     # min_baskets baskets, so there are at most (pairs / min_baskets) of them
@@ -89,7 +89,7 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
     # Parquet reader skip the rest.  A basket has one row per distinct
     # frequent item, so the per-basket window is bounded by the item list.
     kept = pairs_source.join(frequent_items, "item")
-    source = _checkpointed(kept.withColumn(
+    source = _written(kept.withColumn(
         "width", F.count(F.lit(1)).over(Window.partitionBy("id"))))
     levels = [level]
     k = 1
@@ -102,7 +102,7 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
                 .where(F.col("baskets") >= min_baskets)
             level = counted.select(F.array("item_a", "item_b").alias("items"), "baskets")
         else:
-            cands = _checkpointed(_candidates(level, k))
+            cands = _written(_candidates(level, k))
             if cands.isEmpty():
                 break
             members = cands.select("cand", F.explode("items").alias("item"))
@@ -111,7 +111,7 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
             support = hits.groupBy("cand").agg(F.count(F.lit(1)).alias("baskets")) \
                 .where(F.col("baskets") >= min_baskets)
             level = cands.join(support, "cand").select("items", "baskets")
-        level = _checkpointed(level)
+        level = _written(level)
         if level.isEmpty():
             break
         levels.append(level)

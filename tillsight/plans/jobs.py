@@ -6,7 +6,7 @@
 
 Every job reads its input once.  The lines are reduced to a (date, item)
 grid of line counts in one aggregation; the grid has one row per day and
-item, so it is small, and it is checkpointed to the shared folder.  Day
+item, so it is small, and it is written once to the shared folder.  Day
 counts, day item lists and item rankings are all derived from it.
 """
 

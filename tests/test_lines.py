@@ -80,3 +80,17 @@ def test_user_code_reports_equal_builtins(spark):
     assert rows_of(uc.udaf_item_counts(spark, folder)) == rows_of(sales.item_counts(spark, folder))
     assert rows_of(uc.udtf_top10_from_list(spark, folder)) == \
         rows_of(sales.top10_items(spark, folder))
+
+
+def test_late_messages_with_malformed_sale_date(spark):
+    from datetime import datetime
+    from tillsight.plans import feed
+    # Made-up messages: one sent two days late, one early, one with a bad date.
+    rows = [(1, datetime(2021, 3, 3, 9), "2021-03-01", "08:00:00", "1", "Tea"),
+            (1, datetime(2021, 3, 3, 9), "2021-03-01", "08:00:00", "1", "Tea"),
+            (2, datetime(2021, 2, 28, 23, 59), "2021-03-01", "00:01:00", "2", None),
+            (3, datetime(2021, 3, 1, 9), "2021/03/01", "09:00:00", "3", "Bun")]
+    df = spark.createDataFrame(rows, "msg_id bigint, sent_at timestamp, date string, "
+                                     "time string, id string, item string")
+    got = rows_of(feed.late_messages(df))
+    assert got == [("2021-03-01", 2, 1, 2), ("2021/03/01", 1, 0, None)]

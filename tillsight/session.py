@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     It is read from the session (``spark.checkpoint.dir`` or the folder set
-    with ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local folder: on a cluster only a shared folder survives the
-    loss of an executor.
+    with ``SparkContext.setCheckpointDir``).  A session that names none uses
+    a folder below its warehouse, which its executors share as well; jobs
+    never write to a machine's own temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and spark.sparkContext.master.startswith("local"):
-            # A single-machine session has no cluster to share with, so a
-            # folder of its own is as good as a shared one.
-            root = tempfile.mkdtemp(prefix="tillsight-")
         if not root:
-            raise RuntimeError(
-                "no shared work folder: set spark.checkpoint.dir for the session")
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
@@ -63,6 +57,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tillsight/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that materialize() wrote in this process and discard() may remove.
+_written: dict[int, str] = {}
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint root and read it back.
 
@@ -73,4 +71,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     folder = work_folder(spark, label)
     df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    back = spark.read.schema(df.schema).parquet(folder)
+    back._tillsight_folder = folder
+    _written[id(back)] = folder
+    return back
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the files behind frames from ``materialize`` that no later step reads.
+
+    Only folders this process wrote itself are removed; other frames are
+    left alone.
+    """
+    for df in frames:
+        folder = df.__dict__.get("_tillsight_folder")
+        if folder and _written.pop(id(df), None) == folder:
+            jvm, context = df.sparkSession._jvm, df.sparkSession.sparkContext
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -33,7 +33,8 @@ def mix64(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, size: int,
+                  multiplier: np.uint64 = MULTIPLIER) -> np.ndarray:
     """Rabin-Karp hash of every window of ``size`` consecutive words.
 
     The hash is the polynomial ``sum(h[i + k] * B ** (size - 1 - k))`` over
@@ -43,9 +44,10 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    result, done, power = None, 0, hashes  # power: windows of width `width`
-    width, factor = 1, MULTIPLIER
-    left = size
+    result, done, left = None, 0, size
+    # `power` holds the hashes of windows of `width` words and `factor` is
+    # B ** width; widths that make up `size` in binary are chained.
+    power, width, factor = hashes, 1, multiplier
     with np.errstate(over="ignore"):
         while left:
             if left & 1:

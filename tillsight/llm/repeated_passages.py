@@ -26,7 +26,10 @@ WINDOW_WORDS = 20
 DEAL_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 PACKED = "part int, hashes binary, ids binary, counts binary, places binary"
-MARKED = "doc_id bigint, places binary"
+MARKED = "doc_id bigint, marked binary"
+_PACKED = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("ids", pa.binary()),
+                     ("counts", pa.binary()), ("places", pa.binary())])
+_MARKED = pa.schema([("doc_id", pa.int64()), ("marked", pa.binary())])
 
 
 def _pack_places(places: np.ndarray) -> bytes:
@@ -82,58 +85,70 @@ def _windows(size: int, parts: int):
             first.sort()
             rows = list(_packed_rows(deal[first], hashes[first], owner[first], places[first]))
             # Windows seen earlier in this batch are settled; they only pass by.
-            rows += _packed_rows((mix64(owner[later].view(np.uint64)) % np.uint64(parts))
-                                 .astype(np.uint32), None, owner[later], places[later])
-            yield from _batches(rows, ("part", "hashes", "ids", "counts", "places"),
-                                (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()))
+            rows += _packed_rows(_deal_documents(owner[later], parts), None, owner[later],
+                                 places[later])
+            yield from _batches(rows, _PACKED)
     return scan
 
 
-def _batches(rows: list[tuple], names: tuple, types: tuple) -> Iterator[pa.RecordBatch]:
-    if rows:
+def _batches(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(rows), 10_000):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
-
-
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Marks the windows of one partition that have an earlier equal."""
-    hashes, owner, places = [], [], []
-    for batch in batches:
-        settled = []
-        for row in batch.to_pylist():
-            ids = np.repeat(np.frombuffer(row["ids"], np.int64),
-                            np.frombuffer(row["counts"], np.uint32))
-            if row["hashes"] is None:
-                settled.append((ids, _unpack_places(row["places"])))
-            else:
-                hashes.append(np.frombuffer(row["hashes"], np.uint64))
-                owner.append(ids)
-                places.append(_unpack_places(row["places"]))
-        for ids, own in settled:
-            yield from _marked(ids, own)
-    if not hashes:
+            [pa.array(column, field.type)
+             for column, field in zip(zip(*rows[start:start + 10_000]), schema)], schema=schema)
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return (np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.uint32)),
+            _unpack_places(row["places"]))
+
+
+def _deal_documents(ids: np.ndarray, parts: int) -> np.ndarray:
+    return (mix64(ids.view(np.uint64)) % np.uint64(parts)).astype(np.uint32)
+
+
+def _later_windows(parts: int):
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Marks the windows of one partition that have an earlier equal."""
+        hashes, owner, places = [], [], []
+        for batch in batches:
+            rows = batch.to_pylist()
+            yield from _batches([tuple(row.values()) for row in rows if row["hashes"] is None],
+                                _PACKED)
+            for row in rows:
+                if row["hashes"] is not None:
+                    ids, own = _unpacked(row)
+                    hashes.append(np.frombuffer(row["hashes"], np.uint64))
+                    owner.append(ids)
+                    places.append(own)
+        if not hashes:
+            return
+        hashes = np.concatenate(hashes)
+        owner, places = np.concatenate(owner), np.concatenate(places)
+        order = np.argsort(hashes, kind="stable")
+        ordered = hashes[order]
+        equal = ordered[1:] == ordered[:-1]
+        order = order[np.r_[equal, False] | np.r_[False, equal]]
+        order = order[np.lexsort((places[order], owner[order], hashes[order]))]
+        starts, counts = _runs(hashes[order])
+        lead = np.repeat(order[starts], counts)
+        later = order[(owner[order] != owner[lead]) | (places[order] != places[lead])]
+        later = later[np.lexsort((places[later], owner[later]))]
+        yield from _batches(list(_packed_rows(_deal_documents(owner[later], parts), None,
+                                              owner[later], places[later])), _PACKED)
+    return mark
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All marks of each document of one partition in one row."""
+    marks = [_unpacked(row) for batch in batches for row in batch.to_pylist()]
+    if not marks:
         return
-    hashes = np.concatenate(hashes)
-    owner, places = np.concatenate(owner), np.concatenate(places)
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    equal = ordered[1:] == ordered[:-1]
-    order = order[np.r_[equal, False] | np.r_[False, equal]]
-    order = order[np.lexsort((places[order], owner[order], hashes[order]))]
-    starts, counts = _runs(hashes[order])
-    lead = np.repeat(order[starts], counts)
-    later = order[(owner[order] != owner[lead]) | (places[order] != places[lead])]
-    later = later[np.lexsort((places[later], owner[later]))]
-    yield from _marked(owner[later], places[later])
-
-
-def _marked(ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    starts, counts = _runs(ids)
-    rows = [(int(ids[start]), places[start:start + count].tobytes())
-            for start, count in zip(starts, counts)]
-    for start in range(0, len(rows), 10_000):
-        yield from _batches(rows[start:start + 10_000], ("doc_id", "places"),
-                            (pa.int64(), pa.binary()))
+    ids, places = (np.concatenate(column) for column in zip(*marks))
+    order = np.lexsort((places, ids))
+    ids, places = ids[order], places[order]
+    yield from _batches([(int(ids[start]), places[start:start + count].tobytes())
+                         for start, count in zip(*_runs(ids))], _MARKED)
 
 
 def _cut(size: int):
@@ -144,7 +159,7 @@ def _cut(size: int):
                 words, found = words_of(text.as_py()), marked.as_py()
                 intervals = []
                 if found:
-                    places = np.unique(np.frombuffer(b"".join(found), np.int32))
+                    places = np.unique(np.frombuffer(found, np.int32))
                     places = places[places <= len(words) - size]
                     breaks = np.flatnonzero(np.diff(places) > size)
                     intervals = [(int(a), int(b) + size) for a, b in
@@ -188,8 +203,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW_WORDS) ->
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                                  F.col("text").cast("string").alias("text"))
     marked = (documents.where("doc_id IS NOT NULL").mapInArrow(_windows(size, parts), PACKED)
-              .repartitionById(parts, F.col("part")).mapInArrow(_later_windows, MARKED)
-              .groupBy("doc_id").agg(F.collect_list("places").alias("marked")))
+              .repartitionById(parts, F.col("part")).mapInArrow(_later_windows(parts), PACKED)
+              .repartitionById(parts, F.col("part")).mapInArrow(_by_document, MARKED))
     return documents.join(marked, "doc_id", "left").mapInArrow(
         _cut(size), "doc_id bigint, n_words bigint, n_removed bigint, "
         "removed array<struct<start: bigint, end: bigint>>, kept_text string")

@@ -31,6 +31,12 @@ COORDINATES = BANDS * BAND_ROWS
 # more than 45 are not worth comparing.
 MAX_DIFFERING_BITS = 45
 
+# Up to so many document ids (16 MB) are sent to every executor to pick their
+# texts from a scan; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+# Buckets in which more pairs than this would be compared are pruned first.
+HEAVY_PAIRS = 1000
+
 FEATURES = ("doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, "
             "buckets array<bigint>")
 
@@ -92,6 +98,12 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
 
 
+def _single_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc_id, packed in zip(batch["doc_id"], batch["shingles"]):
+            yield pd.DataFrame({"doc_id": doc_id, "shingle": np.frombuffer(packed, np.int64)})
+
+
 def _linked(percent: int):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,18 +117,57 @@ def _linked(percent: int):
 
 
 def _plausible(percent: int) -> Column:
-    """Whether sizes and sketch bits of rows ``a`` and ``b`` allow the similarity."""
+    """Whether sizes and sketch bits of rows ``a`` and ``b`` allow the similarity.
+
+    The intersection is at most the smaller set, counted without the windows
+    that it is known to share with no other document.
+    """
     differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i]))
                      for i in range(COORDINATES // 64)), F.lit(0))
-    return ((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    both = F.least("a_common", "b_common")
+    return ((100 * both >= percent * (F.col("a_n") + F.col("b_n") - both))
             & (differing <= MAX_DIFFERING_BITS))
 
 
 def _side(df: DataFrame, side: str) -> DataFrame:
     return df.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_n"),
+                     F.col("n_shingles").alias(f"{side}_common"),
                      F.col("bits").alias(f"{side}_bits"))
 
 
+def _mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of buckets that hold classes outside the component of their first one.
+
+    Adds each row's ``component`` and that of the bucket's first class, ``home``.
+    """
+    placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    home = placed.where("doc_id = lead").select("bucket", F.col("component").alias("home"))
+    placed = placed.join(home, "bucket")
+    outside = placed.where("component <> home").select("bucket").distinct()
+    return placed.join(outside, "bucket", "left_semi")
+
+
+def _common_windows(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc_id, common`` for classes of buckets with many pairs left to compare.
+
+    ``common`` counts the windows that some other of these classes has too.  A
+    near copy with too many changes of its own is thereby ruled out at once,
+    not by comparing it with every member of its group.
+    """
+    outsiders = F.count_if(F.col("component") != F.col("home"))
+    heavy = (mixed.groupBy("bucket").agg((F.count("*") * outsiders).alias("pairs"))
+             .where(F.col("pairs") > HEAVY_PAIRS))
+    crowded = mixed.join(heavy, "bucket", "left_semi").select("doc_id").distinct()
+    windows = sets.join(crowded, "doc_id", "left_semi").mapInPandas(
+        _single_shingles, "doc_id bigint, shingle bigint")
+    known = windows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = (windows.join(known, "shingle", "left_semi").groupBy("doc_id")
+              .agg(F.count("*").alias("common")))
+    return crowded.join(shared, "doc_id", "left").select(
+        "doc_id", F.coalesce("common", F.lit(0)).alias("common"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -154,7 +205,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     shared = (rows.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     members = materialize(rows.join(shared, "bucket"), "buckets")
-    wanted = members.select("doc_id").distinct()
+    wanted_ids = materialize(members.select("doc_id").distinct(), "wanted")
+    wanted = F.broadcast(wanted_ids) if wanted_ids.count() <= BROADCAST_IDS else wanted_ids
     sets = materialize(
         documents.join(wanted, "doc_id", "left_semi").mapInPandas(
             _sets, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "sets")
@@ -171,28 +223,30 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     links = materialize(confirmed(leads), "links")
     found = connected_components(links)
 
-    placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", "lead",
-                      F.coalesce("component", "doc_id").alias("component")))
-    home = placed.where("doc_id = lead").select("bucket", F.col("component").alias("home"))
-    placed = placed.join(home, "bucket")
-    outside = placed.where("component <> home")
     mixed = materialize(
-        placed.join(outside.select("bucket").distinct(), "bucket", "left_semi")
-        .join(classes.select("doc_id", "n_shingles", "bits"), "doc_id"), "outsiders")
+        _mixed_buckets(members, found)
+        .join(classes.select("doc_id", "n_shingles", "bits", "buckets"), "doc_id"), "outsiders")
+    mixed = (mixed.join(_common_windows(mixed, sets), "doc_id", "left")
+             .withColumn("common", F.coalesce("common", "n_shingles")))
     one = mixed.where("component <> home").select(
         "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
-        F.col("n_shingles").alias("a_n"), F.col("bits").alias("a_bits"))
+        F.col("n_shingles").alias("a_n"), F.col("common").alias("a_common"),
+        F.col("bits").alias("a_bits"), F.col("buckets").alias("a_buckets"))
     two = mixed.where("doc_id <> lead").select(
         "bucket", F.col("doc_id").alias("b"), F.col("component").alias("b_component"),
-        F.col("n_shingles").alias("b_n"), F.col("bits").alias("b_bits"),
+        F.col("n_shingles").alias("b_n"), F.col("common").alias("b_common"),
+        F.col("bits").alias("b_bits"), F.col("buckets").alias("b_buckets"),
         (F.col("component") != F.col("home")).alias("b_outside"))
+    # Two classes of different components are a candidate in every bucket they
+    # share; the lowest of these stands for all.
     rest = (one.join(two, "bucket")
             .where("a_component <> b_component AND (NOT b_outside OR a < b)")
-            .where(_plausible(percent)).select("a", "b").distinct())
+            .where(_plausible(percent)
+                   & (F.col("bucket") == F.array_min(F.array_intersect("a_buckets", "b_buckets"))))
+            .select("a", "b"))
     more = materialize(confirmed(rest), "links")
     final = connected_components(found.toDF("a", "b").union(more))
-    discard(features, classes, members, sets, links, mixed, more)
+    discard(features, classes, members, wanted_ids, sets, links, mixed, more)
 
     by_class = (first.join(final.withColumnRenamed("node", "class_id"), "class_id", "left")
                 .select("digest", F.coalesce("component", "class_id").alias("component_id")))

@@ -11,6 +11,7 @@ chunk, without decoding its neighbours.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,12 @@ RANK_BLOCK = 512
 REMEMBERED_WORDS = 700_000
 # Marks behind a word that the tokenizer parts from it.
 MARKS = ".,;:!?#%&$*|"
+# Byte-level tokenizers write bytes as letters: printable Latin-1 characters
+# stand for themselves, the others for letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_LETTERS = [chr(byte) if byte in _PRINTABLE else chr(256 + _OTHERS.index(byte))
+                for byte in range(256)]
 
 LEVELS = "array<struct<chunks: binary, more: binary, ranks: binary>>"
 STORED = f"doc_id bigint, n_tokens bigint, levels {LEVELS}"
@@ -94,6 +101,7 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.by_piece = (self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False"
                          in str(self.tokenizer.pre_tokenizer))
+        self.model = self.tokenizer.model
         self.line_break = self._ask(["\n"])[0]
         # Kept with the imported module, so that later tasks of the same
         # worker process start with the words of earlier ones.
@@ -103,23 +111,34 @@ class _Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
-    def _ask_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words without line breaks, asked as the lines of one text."""
-        ids = np.frombuffer(self._ask(["\n".join(words)])[0], "<u4")
-        breaks = np.flatnonzero(ids == np.frombuffer(self.line_break, "<u4")[0])
-        raw, ends = ids.tobytes(), [*(4 * breaks).tolist(), 4 * len(ids)]
-        return [raw[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+    def _ask_word(self, word: str) -> bytes:
+        """Ids of one word, from the tokenizer's model without its text handling."""
+        if not (word.isascii() and word.isprintable()):
+            word = "".join([BYTE_LETTERS[byte] for byte in word.encode("utf-8")])
+        else:
+            word = word.replace(" ", BYTE_LETTERS[32])
+        ids = [token.id for token in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _ask_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+    def _ask_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of pieces, each after a space or the line break that it starts with."""
-        heads = [piece.rstrip(MARKS) for piece in pieces]
-        heads = [piece if head in ("", "\n") else head for piece, head in zip(pieces, heads)]
-        tails = list({piece[len(head):] for piece, head in zip(pieces, heads)})
-        tail_ids = dict(zip(tails, self._ask(tails)))
-        words = {head: head[1:] if head[0] == "\n" else f" {head}" for head in heads}
-        head_ids = dict(zip(words, self._ask_words(list(words.values()))))
-        return {piece: (self.line_break if piece[0] == "\n" else b"") + head_ids[head]
-                + tail_ids[piece[len(head):]] for piece, head in zip(pieces, heads)}
+        asked, tails = {}, {"": b""}
+        for piece in pieces:
+            head = piece.rstrip(MARKS)
+            after_break = head[:1] == "\n"
+            word = head[1:] if after_break else f" {head}"
+            if not (head[1:] if after_break else head).isalpha():
+                asked[piece] = self._ask([piece if piece[0] == "\n" else f" {piece}"])[0]
+                continue
+            tail = piece[len(head):]
+            if tail not in tails:
+                tails[tail] = self._ask([tail])[0]
+            ids = self.known.get(head) or asked.get(head)
+            if ids is None:
+                ids = (self.line_break if after_break else b"") + self._ask_word(word)
+                asked[head] = ids
+            asked[piece] = ids + tails[tail]
+        return asked
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces: list[list[str]] = []
@@ -135,7 +154,7 @@ class _Encoder:
         new = {part for parts, ids in zip(pieces, found) if None in ids
                for part, known in zip(parts[1:], ids) if known is None}
         if new:
-            asked = self._ask_pieces(list(new))
+            asked = self._ask_pieces(new)
             if len(self.known) < REMEMBERED_WORDS:
                 self.known.update(asked)
             found = [[known or asked[part] for part, known in zip(parts[1:], ids)]

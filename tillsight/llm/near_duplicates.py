@@ -148,12 +148,12 @@ def _mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(outside, "bucket", "left_semi")
 
 
-def _common_windows(mixed: DataFrame, sets: DataFrame) -> DataFrame:
-    """``doc_id, common`` for classes of buckets with many pairs left to compare.
+def _own_windows(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc_id, own`` for classes of buckets with many pairs left to compare.
 
-    ``common`` counts the windows that some other of these classes has too.  A
-    near copy with too many changes of its own is thereby ruled out at once,
-    not by comparing it with every member of its group.
+    ``own`` counts the windows that no other of these classes has.  A near copy
+    with too many changes of its own is thereby ruled out at once, not by
+    comparing it with every member of its group.
     """
     outsiders = F.count_if(F.col("component") != F.col("home"))
     heavy = (mixed.groupBy("bucket").agg((F.count("*") * outsiders).alias("pairs"))
@@ -161,11 +161,10 @@ def _common_windows(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     crowded = mixed.join(heavy, "bucket", "left_semi").select("doc_id").distinct()
     windows = sets.join(crowded, "doc_id", "left_semi").mapInPandas(
         _single_shingles, "doc_id bigint, shingle bigint")
-    known = windows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = (windows.join(known, "shingle", "left_semi").groupBy("doc_id")
-              .agg(F.count("*").alias("common")))
-    return crowded.join(shared, "doc_id", "left").select(
-        "doc_id", F.coalesce("common", F.lit(0)).alias("common"))
+    single = (windows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id")
+                                             .alias("doc_id")).where("n = 1")
+              .groupBy("doc_id").agg(F.count("*").alias("own")))
+    return crowded.join(single, "doc_id").select("doc_id", "own")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -226,8 +225,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     mixed = materialize(
         _mixed_buckets(members, found)
         .join(classes.select("doc_id", "n_shingles", "bits", "buckets"), "doc_id"), "outsiders")
-    mixed = (mixed.join(_common_windows(mixed, sets), "doc_id", "left")
-             .withColumn("common", F.coalesce("common", "n_shingles")))
+    mixed = (mixed.join(_own_windows(mixed, sets), "doc_id", "left")
+             .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))))
     one = mixed.where("component <> home").select(
         "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
         F.col("n_shingles").alias("a_n"), F.col("common").alias("a_common"),

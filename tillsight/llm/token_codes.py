@@ -141,25 +141,29 @@ class _Encoder:
         return asked
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces: list[list[str]] = []
-        for text in texts:
-            words = text.split()
-            gaps = len(words) - 1
-            # Single spaces and line breaks between words, and no other space.
-            plain = (self.by_piece and text.count(" ") + text.count("\n") == gaps
-                     == len(text) - sum(map(len, words)))
-            pieces.append(text.replace("\n", " \n").split(" ") if plain else [])
-        first = self._ask([parts[0] if parts else text for text, parts in zip(texts, pieces)])
+        pieces = [text.replace("\n", " \n").split(" ") if self.by_piece else [text, ""]
+                  for text in texts]
         found = [[*map(self.known.get, parts[1:])] for parts in pieces]
         new = {part for parts, ids in zip(pieces, found) if None in ids
                for part, known in zip(parts[1:], ids) if known is None}
         if new:
-            asked = self._ask_pieces(new)
+            asked = self._ask_pieces({piece for piece in new if _is_one_word(piece)})
+            found = [[known or asked.get(part) for part, known in zip(parts[1:], ids)]
+                     if None in ids else ids for parts, ids in zip(pieces, found)]
             if len(self.known) < REMEMBERED_WORDS:
                 self.known.update(asked)
-            found = [[known or asked[part] for part, known in zip(parts[1:], ids)]
-                     if None in ids else ids for parts, ids in zip(pieces, found)]
-        return [np.frombuffer(start + b"".join(ids), "<u4") for start, ids in zip(first, found)]
+        whole = [None in ids or parts[0].split() not in ([], [parts[0]])
+                 for parts, ids in zip(pieces, found)]
+        first = self._ask([text if alone else parts[0]
+                           for text, parts, alone in zip(texts, pieces, whole)])
+        return [np.frombuffer(start if alone else start + b"".join(ids), "<u4")
+                for start, ids, alone in zip(first, found, whole)]
+
+
+def _is_one_word(piece: str) -> bool:
+    """Whether a piece is visible characters only, after at most one line break."""
+    word = piece.removeprefix("\n")
+    return word.split() == [word]
 
 
 def _encode(path: str):

@@ -25,6 +25,9 @@ WINDOW_WORDS = 20
 # the first: accidental agreement stays as rare when data and partitions grow.
 DEAL_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
+# Documents whose windows are hashed and packed at once in a task.
+BATCH_DOCUMENTS = 4000
+
 PACKED = "part int, hashes binary, ids binary, counts binary, places binary"
 MARKED = "doc_id bigint, marked binary"
 _PACKED = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("ids", pa.binary()),
@@ -64,7 +67,8 @@ def _packed_rows(part: np.ndarray, hashes: np.ndarray | None, ids: np.ndarray,
 
 def _windows(size: int, parts: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(start, BATCH_DOCUMENTS) for batch in batches
+                      for start in range(0, batch.num_rows, BATCH_DOCUMENTS)):
             ids, texts = batch.column("doc_id").to_numpy(), batch.column("text")
             hashes, deal, owner, places = [], [], [], []
             for i in np.argsort(ids, kind="stable"):

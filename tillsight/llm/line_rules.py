@@ -118,7 +118,7 @@ def clean_lines(documents: DataFrame, max_lost_share: float = MAX_LOST_SHARE) ->
     Null and blank texts have zero counts, fail the base rules and are not
     kept.  Every input row gives one output row, repeated rows included.
     """
-    added = ("stats", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "base_failed", "lost_chars", "clean_chars", "clean_text", "kept")
     documents = documents.drop(*added)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -137,7 +137,8 @@ def clean_lines(documents: DataFrame, max_lost_share: float = MAX_LOST_SHARE) ->
             F.length(without(clean, SPACES)).cast(long).alias("clean_chars"),
             clean.alias("clean_text")))))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (documents.withColumn("stats", stats).select(*documents.columns, "stats.*")
+    # A generator keeps later filters from repeating the whole computation.
+    return (documents.select(*documents.columns, F.inline(F.array(stats)))
             .withColumn("lost_chars", F.col("word_chars") - F.col("clean_chars"))
             .drop("clean_chars").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed")

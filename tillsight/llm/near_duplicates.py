@@ -98,10 +98,15 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
 
 
-def _single_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _counted_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every window of a batch once, with its number of documents and one of them."""
     for batch in batches:
-        for doc_id, packed in zip(batch["doc_id"], batch["shingles"]):
-            yield pd.DataFrame({"doc_id": doc_id, "shingle": np.frombuffer(packed, np.int64)})
+        sets = [np.frombuffer(packed, np.int64) for packed in batch["shingles"]]
+        if sets:
+            owners = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
+            windows, first, n = np.unique(np.concatenate(sets), return_index=True,
+                                          return_counts=True)
+            yield pd.DataFrame({"shingle": windows, "doc_id": owners[first], "n": n})
 
 
 def _linked(percent: int):
@@ -160,8 +165,8 @@ def _own_windows(mixed: DataFrame, sets: DataFrame) -> DataFrame:
              .where(F.col("pairs") > HEAVY_PAIRS))
     crowded = mixed.join(heavy, "bucket", "left_semi").select("doc_id").distinct()
     windows = sets.join(crowded, "doc_id", "left_semi").mapInPandas(
-        _single_shingles, "doc_id bigint, shingle bigint")
-    single = (windows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id")
+        _counted_windows, "shingle bigint, doc_id bigint, n bigint")
+    single = (windows.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("doc_id")
                                              .alias("doc_id")).where("n = 1")
               .groupBy("doc_id").agg(F.count("*").alias("own")))
     return crowded.join(single, "doc_id").select("doc_id", "own")

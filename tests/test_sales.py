@@ -14,7 +14,7 @@ WITH_SQL = [
     "least_popular_item", "top10_items", "bottom10_items", "tied_top_items",
     "tied_bottom_items", "group_values", "item_basket_counts", "item_first_last_day",
     "new_items_per_day", "fan_out_report", "weekday_counts", "item_daily_share",
-    "daily_basket_value",
+    "daily_basket_value", "sum_grouped",
 ]
 
 

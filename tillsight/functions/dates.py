@@ -38,7 +38,7 @@ def day_index(day: str | Column, epoch: str = EPOCH_DAY) -> Column:
 def valid_hour(time: str | Column = "time") -> Column:
     """Hour 0-23 of a valid ``HH:mm:ss`` text, else null."""
     t = _col(time)
-    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     return F.when(ok, F.substring(t, 1, 2).cast("int"))
 
 
@@ -50,8 +50,12 @@ def utc_day(ts: str | Column) -> Column:
 
 
 def sale_timestamp(date: str | Column = "date", time: str | Column = "time") -> Column:
-    """Sale moment from ``yyyy-MM-dd`` and ``HH:mm:ss`` texts, null if either is invalid."""
-    return F.try_to_timestamp(F.concat_ws(" ", _col(date), _col(time)),
+    """Sale moment from a date text in either spelling and an ``HH:mm:ss`` text.
+
+    Null if either is invalid.
+    """
+    return F.try_to_timestamp(F.concat_ws(" ", F.replace(_col(date), F.lit("/"), F.lit("-")),
+                                          _col(time)),
                               F.lit("yyyy-MM-dd HH:mm:ss"))
 
 

@@ -13,7 +13,7 @@ is fixed whatever the data size:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import top_k
@@ -30,8 +30,16 @@ TRACKED_ITEMS = 16_384
 def approx_distinct(df: DataFrame, key: str, value: str, name: str = "est",
                     lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null ``value`` per ``key``; 0 when all are null."""
-    return df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("long").alias(name))
+    return df.groupBy(key).agg(distinct_estimate(value, lg_k).alias(name))
+
+
+def distinct_estimate(value: str, lg_k: int = HLL_LG_K) -> Column:
+    """Aggregate estimating the distinct non-null texts of a column.
+
+    The sketch ignores empty text, so every text is counted behind a prefix.
+    """
+    return F.hll_sketch_estimate(
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col(value).cast("string")), lg_k)).cast("long")
 
 
 def approx_quantiles(df: DataFrame, value: str, probabilities: list[float],

@@ -29,24 +29,16 @@ def basket_sizes(sales: DataFrame) -> DataFrame:
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def pair_counts(pairs_source: DataFrame, single_item_baskets: bool = True) -> DataFrame:
+def pair_counts(pairs_source: DataFrame) -> DataFrame:
     """Baskets holding both items, for every unordered pair seen together.
 
     A self-join of (id, item) on the basket with ``a.item < b.item``: each
-    basket yields each of its pairs once.  Baskets with a single item are
-    dropped first with a count over a window by basket; the join then reuses
-    that partitioning by ``id``, so both sides share one shuffle.  A basket
-    has one row per distinct item, so no window or join task holds more
-    than the item list; with adaptive execution a skewed join partition is
-    split across tasks.  Pass ``single_item_baskets=False`` when the input
-    has no single-item baskets.
+    basket yields each of its pairs once and a single-item basket none.  Only
+    the join needs a basket's rows together, so adaptive execution can split a
+    very large basket across tasks.
     """
-    source = pairs_source.select("id", "item")
-    if single_item_baskets:
-        source = source.withColumn("_w", F.count(F.lit(1)).over(Window.partitionBy("id"))) \
-            .where(F.col("_w") >= 2).drop("_w")
-    a = source.select(F.col("id"), F.col("item").alias("item_a"))
-    b = source.select(F.col("id"), F.col("item").alias("item_b"))
+    a = pairs_source.select(F.col("id"), F.col("item").alias("item_a"))
+    b = pairs_source.select(F.col("id"), F.col("item").alias("item_b"))
     together = a.join(b, "id").where(F.col("item_a") < F.col("item_b"))
     return together.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
 
@@ -66,8 +58,7 @@ def _written(df: DataFrame) -> DataFrame:
     return materialize(df, "itemsets")
 
 
-def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
-                      max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(pairs_source: DataFrame, min_baskets: int) -> DataFrame:
     """Every item set contained in at least ``min_baskets`` baskets (Apriori).
 
     Level 1 counts baskets per item.  Level k joins the frequent (k-1)-sets
@@ -93,12 +84,12 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int,
         "width", F.count(F.lit(1)).over(Window.partitionBy("id"))))
     levels = [level]
     k = 1
-    while max_size is None or k < max_size:
+    while True:
         k += 1
         wide = source.where(F.col("width") >= k).select("id", "item")
         if k == 2:
             # Pairs come straight from the baskets: no candidate step needed.
-            counted = pair_counts(wide, single_item_baskets=False) \
+            counted = pair_counts(wide) \
                 .where(F.col("baskets") >= min_baskets)
             level = counted.select(F.array("item_a", "item_b").alias("items"), "baskets")
         else:

@@ -396,3 +396,17 @@ def fan_out_report(spark: SparkSession, tables: str) -> DataFrame:
 def table_sales_report(spark: SparkSession, tables: str) -> DataFrame:
     """The main report on the stored sales table; day tables written, rankings returned."""
     return jobs.table_sales_report(_sales(spark, tables), work_folder(spark, "table-sales-report"))
+
+
+def sum_grouped(spark: SparkSession, tables: str) -> DataFrame:
+    """Each item's day counts as one list in order of date, with the list's total."""
+    days = daily_item_counts(spark, tables)
+    lists = days.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("date", "n")))
+                                     .alias("days")).select("item", F.col("days.n").alias("counts"))
+    totals = keyed.sum_grouped(lists.withColumn("key", F.struct("item", "counts")), "key", "counts")
+    return totals.select("key.item", "key.counts", "n")
+
+
+SUM_GROUPED_SQL = """
+SELECT item, list(n ORDER BY date) AS counts, sum(n)::BIGINT AS n
+FROM (SELECT date, item, count(*) AS n FROM basket_lines GROUP BY date, item) GROUP BY item"""

@@ -5,12 +5,9 @@ collector received them.  Tills resend about one message in a hundred; a
 resend is an exact copy (same ``msg_id``) that may arrive much later.
 
 Resends are dropped by ``msg_id`` with Spark's streaming deduplication.
-Nothing is assumed about arrival order, so by default every id seen is
-kept in state (one small key per message, best held in the RocksDB state
-store, which spills to local disk and checkpoints incrementally).  When
-the feed is known to arrive in ``sent_at`` order with resends at most a
-horizon behind, ``resend_horizon`` bounds that state to the horizon with a
-watermark on ``sent_at``.  Sale-time lateness does not matter here: counts
+Nothing is assumed about arrival order, so every id seen is kept in state
+(one small key per message, best held in the RocksDB state store, which
+spills to local disk and checkpoints incrementally).  Sale-time lateness does not matter here: counts
 per sale day keep one state row per day and accept a message however long
 after the sale it comes.
 
@@ -34,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.dates import sale_timestamp
-from tillsight.operators.approx import HLL_LG_K
+from tillsight.operators.approx import distinct_estimate
 from tillsight.operators.ranking import top_k_per_group
 from tillsight.sources.tables import FEED_SCHEMA
 
@@ -47,19 +44,13 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.load(folder)
 
 
-def unique_messages(feed: DataFrame, resend_horizon: str | None = None) -> DataFrame:
+def unique_messages(feed: DataFrame) -> DataFrame:
     """Each message once: resent copies (same ``msg_id``) dropped.
 
-    Without ``resend_horizon`` the ids of all messages are kept in state, which
-    is exact whatever the arrival order.  With it (for example "1 hour"), the
-    state holds only ids whose ``sent_at`` is within the horizon of the newest
-    one, and older messages are dropped as late: exact only for a feed that
-    arrives in ``sent_at`` order with resends at most that far behind.
+    The ids of all messages are kept in state, which is exact whatever the
+    arrival order.
     """
-    if resend_horizon is None:
-        return feed.dropDuplicates(["msg_id"])
-    return feed.withWatermark("sent_at", resend_horizon) \
-        .dropDuplicatesWithinWatermark(["msg_id"])
+    return feed.dropDuplicates(["msg_id"])
 
 
 # ---------------------------------------------------------------- snapshot sink
@@ -211,8 +202,7 @@ APPROX_DAILY_BASKETS_SCHEMA = "date string, est bigint"
 
 def approx_daily_baskets(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Estimated distinct baskets per sale day; one fixed-size sketch per day in state."""
-    estimates = feed.groupBy("date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("long").alias("est"))
+    estimates = feed.groupBy("date").agg(distinct_estimate("id").alias("est"))
     return to_snapshots(estimates, APPROX_DAILY_BASKETS_SCHEMA, replace_keys(["date"]),
                         target, checkpoint)
 

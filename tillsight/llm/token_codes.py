@@ -44,12 +44,13 @@ _LEVELS = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()),
 
 def encode_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
     """Directly addressable levels of an array of unsigned 32-bit ids."""
-    levels, rest = [], ids.astype(np.uint32)
+    levels, rest = [], ids.astype(np.uint32, copy=False)
     while len(rest):
         above = rest >> np.uint32(8)
         more = above != 0
         counts = np.add.reduceat(more.astype(np.uint32), np.arange(0, len(more), RANK_BLOCK))
-        ranks = np.r_[np.uint32(0), np.cumsum(counts, dtype=np.uint32)[:-1]].astype("<u4")
+        ranks = np.zeros(len(counts), "<u4")
+        np.cumsum(counts[:-1], out=ranks[1:])
         levels.append({"chunks": rest.astype(np.uint8).tobytes(),
                        "more": np.packbits(more, bitorder="little").tobytes(),
                        "ranks": ranks.tobytes()})

@@ -153,6 +153,21 @@ def test_paraphrased_items_are_found(spark):
     assert {(row.doc_id, row.item_id) for row in got.collect()} == {(11, 7)}
 
 
+def test_quoted_passages_of_long_items_are_found(spark):
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(draw.choices(words, k=59 if i % 2 else 500))) for i in range(30)]
+    texts = [draw.choices(words, k=300) for _ in range(60)]
+    for i in range(28):  # 32 words in a row, from any place of the item
+        quote = items[i][1].split()[i:i + 32]
+        texts[i][70 + i:70 + i] = quote
+    got = benchmark_leaks.benchmark_leaks(
+        spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)],
+                              "doc_id int, text string"),
+        spark.createDataFrame(items, "item_id int, text string"))
+    assert {(row.doc_id, row.item_id) for row in got.collect()} == {(i, i) for i in range(28)}
+
+
 @given(st.text(st.sampled_from("\\#/ <>\nturnAsi:") | st.characters(codec="utf-8")),
        st.sampled_from(["user", "assistant", "system", "", 'odd "role": ### ']))
 def test_turns_parse_back(text, role):

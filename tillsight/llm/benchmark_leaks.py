@@ -4,8 +4,9 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over the whole collection.  A distributed randomised SVD
 of these passages gives a latent space; every stretch of every document is
 projected into it and compared by cosine.  What comes close is checked word
-by word: by the longest common subsequence with the item and, for looser
-paraphrases, by whether the item's closing sentence, its answer, is there too.
+by word, by the longest common subsequence with the passage and with the whole
+item; for looser paraphrases of an item, its closing sentence, the answer, has
+to be there too.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ RANK, OVERSAMPLING, POWER_ROUNDS = 64, 8, 2
 # A stretch is a candidate for a passage when their angle is small enough and it
 # reaches far enough in the passage's direction.
 MIN_COSINE, MIN_LENGTH = 0.4, 0.5
-# Shares of an item's words found in order: enough alone, or with the answer.
+# Shares of words found in order: enough alone, for a passage or a whole item, or
+# for an item with its answer.
 SURE_SHARE, LOOSE_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.8
 # Items searched for at once.  Their terms and vectors are all that is sent to
 # the executors (about 300 bytes a term); more items take further passes.
@@ -104,7 +106,7 @@ def latent_terms(passages: DataFrame, n_terms: int, rank: int = RANK) -> np.ndar
 
 def _search(shared):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, vectors, queries, lengths, owners, items = shared.value
+        vocabulary, vectors, queries, lengths, owners, places_in_item, items = shared.value
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -127,7 +129,7 @@ def _search(shared):
                         along >= MIN_LENGTH * lengths)
                     found += [(doc_id, *leak) for stretch, query in zip(*np.nonzero(close))
                               if (leak := _confirm(words, int(own[stretch]) * STEP,
-                                                   *items[owners[query]],
+                                                   places_in_item[query], *items[owners[query]],
                                                    along[stretch, query] / length[own[stretch]]))]
             result = pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "shared",
                                                   "start"])
@@ -135,23 +137,54 @@ def _search(shared):
     return search
 
 
-def _confirm(words: list[bytes], place: int, item_id: int, item: list[bytes],
-             answer: list[bytes], cosine: float) -> tuple | None:
-    """The leak of an item near a place of a document, if its words bear it out."""
+def _least_found(item: list[bytes]) -> float:
+    """How many distinct words of an item a text must have to hold it or a passage of it."""
+    whole = len(set(item)) - (1 - LOOSE_SHARE) * len(item)
+    return min([whole, *(len(set(item[i:i + PASSAGE_WORDS])) - (1 - SURE_SHARE) * PASSAGE_WORDS
+                         for i in range(len(item) - PASSAGE_WORDS + 1))])
+
+
+def _confirm(words: list[bytes], place: int, passage: int, item_id: int, item: list[bytes],
+             answer: list[bytes], distinct: set[bytes], least: float,
+             cosine: float) -> tuple | None:
+    """The leak of an item near a place of a document, if its words bear it out.
+
+    ``passage`` is where the passage that came close starts in the item.
+    """
     start = max(0, place - len(item))
     near = words[start:place + PASSAGE_WORDS + len(item)]
-    distinct = set(item)
-    # The common subsequence is at most the item without its absent words.
-    absent = distinct.difference(near)
-    if absent and sum(word in absent for word in item) > (1 - LOOSE_SHARE) * len(item):
+    found = distinct.intersection(near)
+    if len(found) < least:
+        return None
+    # A common subsequence is at most as long as the words that are there at all.
+    present = [word in found for word in item]
+    quoted = _holds_passage(words[max(0, place - PASSAGE_WORDS):place + 2 * PASSAGE_WORDS],
+                            passage, item, present)
+    if not quoted and sum(present) < LOOSE_SHARE * len(item):
         return None
     shared = common_subsequence(item, near) / len(item)
-    if shared >= SURE_SHARE or shared >= LOOSE_SHARE and (
+    if quoted or shared >= SURE_SHARE or shared >= LOOSE_SHARE and (
             common_subsequence(answer, near) >= ANSWER_SHARE * len(answer)):
         return item_id, float(cosine), shared, start
     return None
 
 
+def _holds_passage(near: list[bytes], passage: int, item: list[bytes],
+                   present: list[bool]) -> bool:
+    """Whether a text has the item's words from around ``passage`` in their order.
+
+    A quote may start between two passages, so the places half a step before
+    and after are tried too.
+    """
+    last = max(0, len(item) - PASSAGE_WORDS)
+    for first in {min(max(0, passage + shift), last) for shift in (-STEP // 2, 0, STEP // 2)}:
+        part = slice(first, first + PASSAGE_WORDS)
+        enough = SURE_SHARE * len(item[part])
+        if sum(present[part]) >= enough and common_subsequence(item[part], near) >= enough:
+            return True
+    return False
+
+
 def _leaks_of(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     spark = documents.sparkSession
     context = spark.sparkContext
@@ -160,7 +193,8 @@ def _leaks_of(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
         sentences = [plain_words(part) for part in text.replace(".", "\n").split("\n")]
         sentences = [sentence for sentence in sentences if sentence]
         if sentences:
-            texts.append((item_id, plain_words(text), sentences[-1]))
+            words = plain_words(text)
+            texts.append((item_id, words, sentences[-1], set(words), _least_found(words)))
     vocabulary = {word: i for i, word in enumerate(sorted({w for t in texts for w in t[1]}))}
     if not vocabulary:
         return spark.createDataFrame([], LEAKS)
@@ -171,8 +205,8 @@ def _leaks_of(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     seen = np.array([counts.get(i, 0) for i in range(len(vocabulary))])
     idf = np.log((1 + counts.get(-1, 0)) / (1 + seen)) + 1e-3
 
-    rows, norms, owners = [], [], []
-    for owner, (_, words, _) in enumerate(texts):
+    rows, norms, owners, starts = [], [], [], []
+    for owner, (_, words, *_) in enumerate(texts):
         for start in range(0, max(1, len(words) - STEP + 1), STEP):
             ids, times = np.unique([vocabulary[w] for w in words[start:start + PASSAGE_WORDS]],
                                    return_counts=True)
@@ -180,6 +214,7 @@ def _leaks_of(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
             norms.append(float(np.linalg.norm(weights)))
             rows.append((ids.tolist(), (weights / norms[-1]).tolist()))
             owners.append(owner)
+            starts.append(start)
     passages = spark.createDataFrame(rows, "terms array<int>, weights array<double>")
     basis = latent_terms(passages, len(vocabulary))
     queries = np.array([np.array(weights) @ basis[ids] for ids, weights in rows], np.float32)
@@ -187,13 +222,15 @@ def _leaks_of(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
     queries /= lengths[:, None]
     vectors = (idf[:, None] * basis).astype(np.float32)
-    shared = context.broadcast((vocabulary, vectors, queries, lengths, owners, texts))
+    shared = context.broadcast((vocabulary, vectors, queries, lengths, owners, starts, texts))
     return documents.where("doc_id IS NOT NULL").mapInPandas(_search(shared), LEAKS)
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, cosine, shared, start`` of every item found in a document.
 
+    An item is found where a document holds 32 words of it in a row, nearly so,
+    or a paraphrase of all of it.
     ``shared`` is the part of the item's words that stand near word ``start``
     of the document in the item's order.
 

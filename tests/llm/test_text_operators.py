@@ -63,6 +63,16 @@ def test_near_duplicates_match_brute_force(documents):
         i: (len(sets[i]), component[i], component[i] == i) for i in sets}
 
 
+def test_own_windows_count_only_between_crowded_rows(spark):
+    # 100 windows each, 93 of them in both; 10 of a's are in no other crowded row.
+    def plausible(b_own):
+        row = (100, 10, [0] * 4, 100, b_own, [0] * 4)
+        return spark.createDataFrame([row], "a_n int, a_own int, a_bits array<bigint>, b_n int, "
+                                     "b_own int, b_bits array<bigint>").where(
+                                         near_duplicates._plausible(85)).count() == 1
+    assert plausible(None) and not plausible(0)
+
+
 def test_statistics_match_brute_force(documents):
     got = _by_id(line_rules.clean_lines(documents.where("doc_id IS NOT NULL")))
     for i, text in enumerate(_texts()):

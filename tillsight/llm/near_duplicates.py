@@ -124,19 +124,22 @@ def _linked(percent: int):
 def _plausible(percent: int) -> Column:
     """Whether sizes and sketch bits of rows ``a`` and ``b`` allow the similarity.
 
-    The intersection is at most the smaller set, counted without the windows
-    that it is known to share with no other document.
+    The intersection is at most the smaller set.  ``own`` counts the windows
+    that a row shares with no other row that has this count, so they are left
+    out only where both have it.
     """
     differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i]))
                      for i in range(COORDINATES // 64)), F.lit(0))
-    both = F.least("a_common", "b_common")
+    both = F.when(F.col("a_own").isNotNull() & F.col("b_own").isNotNull(),
+                  F.least(F.col("a_n") - F.col("a_own"), F.col("b_n") - F.col("b_own"))
+                  ).otherwise(F.least("a_n", "b_n"))
     return ((100 * both >= percent * (F.col("a_n") + F.col("b_n") - both))
             & (differing <= MAX_DIFFERING_BITS))
 
 
 def _side(df: DataFrame, side: str) -> DataFrame:
     return df.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_n"),
-                     F.col("n_shingles").alias(f"{side}_common"),
+                     F.lit(None).cast("bigint").alias(f"{side}_own"),
                      F.col("bits").alias(f"{side}_bits"))
 
 
@@ -169,7 +172,8 @@ def _own_windows(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     single = (windows.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("doc_id")
                                              .alias("doc_id")).where("n = 1")
               .groupBy("doc_id").agg(F.count("*").alias("own")))
-    return crowded.join(single, "doc_id").select("doc_id", "own")
+    return crowded.join(single, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0))
+                                                         .alias("own"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -230,15 +234,14 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     mixed = materialize(
         _mixed_buckets(members, found)
         .join(classes.select("doc_id", "n_shingles", "bits", "buckets"), "doc_id"), "outsiders")
-    mixed = (mixed.join(_own_windows(mixed, sets), "doc_id", "left")
-             .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))))
+    mixed = mixed.join(_own_windows(mixed, sets), "doc_id", "left")
     one = mixed.where("component <> home").select(
         "bucket", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
-        F.col("n_shingles").alias("a_n"), F.col("common").alias("a_common"),
+        F.col("n_shingles").alias("a_n"), F.col("own").alias("a_own"),
         F.col("bits").alias("a_bits"), F.col("buckets").alias("a_buckets"))
     two = mixed.where("doc_id <> lead").select(
         "bucket", F.col("doc_id").alias("b"), F.col("component").alias("b_component"),
-        F.col("n_shingles").alias("b_n"), F.col("common").alias("b_common"),
+        F.col("n_shingles").alias("b_n"), F.col("own").alias("b_own"),
         F.col("bits").alias("b_bits"), F.col("buckets").alias("b_buckets"),
         (F.col("component") != F.col("home")).alias("b_outside"))
     # Two classes of different components are a candidate in every bucket they

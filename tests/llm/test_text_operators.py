@@ -95,6 +95,17 @@ def test_failed_lines_are_removed(spark):
     assert row.kept and row.clean_text == f"{prose}\n"
 
 
+def test_long_lines_are_judged_by_their_length(spark):
+    prose = " ".join(f"word{i}" for i in range(400))
+    texts = [f"{prose} our Privacy Policy says {prose[::-1]}", f"{prose} a | b | c {prose[::-1]}"]
+    notice = "Read our privacy policy, cookie policy, terms of use and terms of service " * 3
+    menu = " | ".join(["Latest news", "About the company"] * 9)
+    rows = [*enumerate(texts), (2, f"{notice}\n{prose}\n{menu}\nAll rights reserved.")]
+    got = _by_id(line_rules.clean_lines(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert all(row.kept for row in got.values())
+    assert [got[i].clean_text for i in range(3)] == [*texts, prose]
+
+
 def test_repeated_passages_match_brute_force(documents):
     seen, got = set(), _by_id(repeated_passages.remove_repeated_passages(
         documents.where("doc_id IS NOT NULL")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ SYMBOLS = "#*$%&|<>"
 # Shares of a document that may fail before all of it is rejected.
 MAX_LOST_SHARE = 0.5
 
+# Bars part the entries of a menu if there is one for so many words at least.
+WORDS_PER_BAR = 8
+# A notice fails lines of up to so many words, and longer ones of which it makes up
+# a quarter: an article may well mention one.
+NOTICE_WORDS = 25
+
 # Footers and notices that are no prose of the page's own.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use",
                "terms of service", "subscribe to our newsletter", "enable javascript",
@@ -88,19 +94,26 @@ def line_fails(line: Column) -> Column:
 
     * punctuation: more than a tenth of its characters are symbols, or it
       shouts: ``!!`` after at least a third of its words;
-    * navigation: three or more entries parted by bars, or two and no sentence;
-    * boilerplate: a well-known notice;
+    * navigation: three or more short entries parted by bars;
+    * boilerplate: a well-known notice on a short line, or as a good part of a
+      longer one;
     * stuttering: ten words or more of which at most a fifth are distinct.
     """
     length = F.length(line)
     symbols = length - F.length(without(line, SYMBOLS))
     bars = length - F.length(without(line, "|"))
     shouts = length - F.length(F.replace(line, F.lit("!!"), F.lit("!")))
-    notice = let(F.lower(line), lambda low: reduce(
-        or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE)))
+
+    def notice(tokens: Column) -> Column:
+        return let(F.lower(line), lambda low: reduce(
+            or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE)) & (
+                (F.size(tokens) <= NOTICE_WORDS) | (4 * reduce(add, (
+                    F.length(low) - F.length(F.replace(low, F.lit(phrase), F.lit("")))
+                    for phrase in BOILERPLATE)) >= length)))
+
     return let(words(line), lambda tokens: (
         (symbols * 10 > length) | (shouts * 3 >= F.size(tokens)) & (shouts > 0)
-        | (bars >= 2) | notice
+        | (bars >= 2) & (bars * WORDS_PER_BAR >= F.size(tokens)) | notice(tokens)
         | ((F.size(tokens) >= 10)
            & (F.size(F.array_distinct(tokens)) * 5 <= F.size(tokens)))))
 

@@ -204,6 +204,18 @@ def test_page_layout():
         "A & b\n\nOne two\n\n- x\n- y\n\nName       N\nlong name  1")
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<a title="the hidden gem">a</a> <b class="hidden md:block">b</b> <i aria-hidden=true>c</i>',
+     "a b c"),
+    ("a<p hidden>b</p><p style='color:red; display: none'>c</p><p HIDDEN=''>d", "a"),
+    ("<head><title>t</title><p>text", "text"), ("<head><meta charset=utf-8>text", "text"),
+    ("<head><template><p>no</template><title>t</title></head><p>text", "text"),
+    ("<textarea>a &lt; b</textarea> <svg><title>no</title><text>c</text></svg>", "a < b c"),
+    ("<select><option>one<option>two</select>", "one\ntwo")])
+def test_only_what_a_browser_hides_is_left_out(page, text):
+    assert page_text.render(page_text.build_tree(page)) == text
+
+
 def test_every_document_is_used_within_the_limit(documents):
     rows = mixing.mix_sources(documents, max_passes=2.0).collect()
     assert len(rows) == documents.count()

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 # Elements by their part in the layout, from the HTML standard.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title iframe object svg select datalist "
-             "audio video canvas textarea".split())
+HIDDEN = set("head script style template noscript title iframe object datalist audio video "
+             "canvas desc defs metadata".split())
+# All that may stand in a head; anything else ends it.
+IN_HEAD = set("html head base link meta noscript script style template title".split())
 RAW = set("script style textarea title iframe noscript".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset "
              "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main "
@@ -30,14 +32,13 @@ IMPLIED_ENDS = {
     "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tr", "thead", "tbody"}, {"table"}), "tfoot": ({"tr", "tbody"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"})}
+    "option": ({"option"}, {"select"})}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S)
-_INVISIBLE = re.compile(
-    r"(?i)(?:^|[\s\"'])hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden"
-    r"|aria-hidden\s*=\s*[\"']?true")
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
+_INVISIBLE = re.compile(r"(?i)(?:^|[;\s\"'])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -50,6 +51,12 @@ class Node:
         self.tag, self.visible, self.children = tag, visible, []
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes keep a browser from showing it."""
+    return any(name.lower() == "hidden" or name.lower() == "style" and _INVISIBLE.search(value)
+               for name, value in _ATTRIBUTE.findall(attributes))
+
+
 def build_tree(page: str) -> Node:
     """The page's elements, with tags that HTML lets authors omit put in."""
     root = Node("html")
@@ -58,6 +65,8 @@ def build_tree(page: str) -> Node:
         token = _TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
         if text:
+            if stack[-1].tag == "head" and text.strip():
+                stack.pop()
             stack[-1].children.append(html.unescape(text))
         if not token:
             return root
@@ -72,6 +81,8 @@ def build_tree(page: str) -> Node:
                     break
             continue
         ended, limits = IMPLIED_ENDS.get(tag, (set(), set()))
+        if tag not in IN_HEAD:
+            ended, limits = ended | {"head"}, limits | {"template"}
         if tag in BLOCKS:  # a block ends an open paragraph
             ended, limits = ended | {"p"}, limits | {"td", "th", "li", "table"} - ended
         for depth in range(len(stack) - 1, 0, -1):
@@ -79,10 +90,12 @@ def build_tree(page: str) -> Node:
                 break
             if stack[depth].tag in ended:
                 del stack[depth:]
-        node = Node(tag, tag not in HIDDEN and not _INVISIBLE.search(attributes))
+        node = Node(tag, tag not in HIDDEN and not (attributes and _is_hidden(attributes)))
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if tag == "textarea":
+                node.children.append(html.unescape(page[at:end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
@@ -175,7 +188,7 @@ def render(root: Node) -> str:
                 page.write(text, keep=True)
             page.block(2)
         else:
-            breaks = 2 if child.tag in SPACED else 1 if child.tag in BLOCKS else 0
+            breaks = 2 if child.tag in SPACED else child.tag in BLOCKS or child.tag == "option"
             if child.tag in ("ul", "ol", "menu") and len(numbers) > 1:
                 breaks = 1
             page.block(breaks) if breaks else None

@@ -189,6 +189,27 @@ def test_quoted_passages_of_long_items_are_found(spark):
     assert {(row.doc_id, row.item_id) for row in got.collect()} == {(i, i) for i in range(28)}
 
 
+def test_paraphrases_are_found_at_every_alignment(spark):
+    draw = random.Random(1)
+    chances = [1 / (i + 10) for i in range(8000)]
+    words = [f"w{i}" for i in range(8000)]
+    items = [draw.choices(words, chances, k=draw.choice([20, 32, 40, 59])) for _ in range(3000)]
+    texts, expected = [], set()
+    for i, item in enumerate(items[:1500]):
+        text, share, at = draw.choices(words, chances, k=200), 0.62 + 0.1 * draw.random(), 50 + i % 32
+        text[at:at] = [word if k >= len(item) - 3 or draw.random() < share
+                       else draw.choices(words, chances)[0] for k, word in enumerate(item)]
+        texts.append((i, " ".join(text)))
+        near = text[max(0, at - len(item)):at + 2 * len(item)]
+        if benchmark_leaks.common_subsequence(item, near) >= 0.6 * len(item):
+            expected.add((i, i))
+    got = benchmark_leaks.benchmark_leaks(
+        spark.createDataFrame(texts, "doc_id int, text string").repartition(8),
+        spark.createDataFrame([(i, " ".join(item[:-3]) + ". " + " ".join(item[-3:]))
+                               for i, item in enumerate(items)], "item_id int, text string"))
+    assert expected <= {(row.doc_id, row.item_id) for row in got.collect()}
+
+
 @given(st.text(st.sampled_from("\\#/ <>\nturnAsi:") | st.characters(codec="utf-8")),
        st.sampled_from(["user", "assistant", "system", "", 'odd "role": ### ']))
 def test_turns_parse_back(text, role):

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 PASSAGE_WORDS, STEP = 32, 16
 RANK, OVERSAMPLING, POWER_ROUNDS = 64, 8, 2
 # A stretch is a candidate for a passage when their angle is small enough and it
-# reaches far enough in the passage's direction.
-MIN_COSINE, MIN_LENGTH = 0.4, 0.5
+# reaches far enough in the passage's direction.  A stretch may miss a quarter of
+# the passage and a paraphrase four words in ten: 0.45 of its length is left, and
+# chance and the lower rank take from that.
+MIN_COSINE, MIN_LENGTH = 0.3, 0.35
 # Shares of words found in order: enough alone, for a passage or a whole item, or
 # for an item with its answer.
 SURE_SHARE, LOOSE_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.8
@@ -120,7 +122,7 @@ def _search(shared):
                 steps = np.zeros((len(words) // STEP + 2, vectors.shape[1]), np.float32)
                 steps[block] = np.add.reduceat(vectors[ids[places]], starts, axis=0)
                 stretches = steps[:-1] + steps[1:]
-                # What holds half of a passage is at least half as long as it.
+                # What reaches so far along a passage is at least as long.
                 length = np.linalg.norm(stretches, axis=1)
                 for own in np.array_split(np.flatnonzero(length >= MIN_LENGTH * lengths.min()),
                                           len(stretches) // 4096 + 1):

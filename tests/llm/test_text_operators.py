@@ -237,6 +237,14 @@ def test_only_what_a_browser_hides_is_left_out(page, text):
     assert page_text.render(page_text.build_tree(page)) == text
 
 
+def test_layout_tables_are_rendered_as_blocks():
+    page = ("<table><tr><td><h1>Title</h1><p>One<p>Two<ul><li>x<li>y</ul>"
+            "<table><tr><td>long name<td>1<tr><td>n<td>2</table></td></tr></table>"
+            "<table><tr>outside<td>cell</table>")
+    assert page_text.render(page_text.build_tree(page)) == (
+        "Title\n\nOne\n\nTwo\n\n- x\n- y\n\nlong name  1\nn          2\n\noutside cell")
+
+
 def test_every_document_is_used_within_the_limit(documents):
     rows = mixing.mix_sources(documents, max_passes=2.0).collect()
     assert len(rows) == documents.count()

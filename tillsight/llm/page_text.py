@@ -34,6 +34,8 @@ IMPLIED_ENDS = {
     "tbody": ({"tr", "thead", "tbody"}, {"table"}), "tfoot": ({"tr", "tbody"}, {"table"}),
     "option": ({"option"}, {"select"})}
 
+TABLE_PARTS = {"thead", "tbody", "tfoot", "tr", "td", "th", "colgroup", "col"}
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S)
@@ -144,11 +146,19 @@ def _rows(table: Node) -> Iterator[Node]:
 
 
 def _is_grid(table: Node) -> bool:
-    """Whether all text of a table lies in cells, none of them a table or a list."""
-    return any(True for _ in _rows(table)) and all(
-        isinstance(child, str) and not child.strip() or isinstance(child, Node)
-        and child.tag in ("thead", "tbody", "tfoot", "tr", "colgroup")
-        for child in table.children)
+    """Whether all text of a table lies in cells, and no cell holds a block, list or table."""
+    stack = [(child, False) for child in table.children]
+    while stack:
+        child, in_cell = stack.pop()
+        if isinstance(child, str):
+            if child.strip() and not in_cell:
+                return False
+        elif child.visible:
+            if child.tag in BLOCKS if in_cell else child.tag not in TABLE_PARTS:
+                return False
+            in_cell = in_cell or child.tag in ("td", "th")
+            stack += [(part, in_cell) for part in child.children]
+    return any(True for _ in _rows(table))
 
 
 def _table(table: Node) -> str:

@@ -18,9 +18,6 @@ from tillsight.llm.token_codes import read_token_files, token_index, write_token
 from tillsight.session import materialize, work_folder
 from tillsight.sources.tables import read_table
 
-# Small sources are repeated by a quarter at most; no document is left out.
-MAX_PASSES = 1.25
-
 
 def clean(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules, without their failed lines."""
@@ -46,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Every document as often as the mixture of sources uses it."""
-    copies = mix_sources(docs, MAX_PASSES).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
     return (docs.join(copies, "doc_id", "left")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
             .select(*docs.columns))

@@ -14,6 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tests.conftest import tables
 from tillsight.llm import (benchmark_leaks, chat_format, line_rules, mixing, near_duplicates,
                            page_archive, page_text, repeated_passages, rule_ensemble, token_codes)
@@ -253,6 +254,14 @@ def test_every_document_is_used_within_the_limit(documents):
     assert weights == {"a": 0.5, "b": 0.5}
 
 
+def test_the_pipeline_evens_out_sources_as_mixing_does(spark):
+    rows = [(i, "one two three", "large" if i < 100 else f"small{i % 20}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.where("source = 'large'").count() == 100
+    assert mixed.where("source <> 'large'").count() == 400
+
+
 def test_scores_hold_on_held_out_labels(spark):
     labels = read_table(spark, tables(), "labels")
     scored = rule_ensemble.quality_scores(read_table(spark, tables(), "documents"), labels)

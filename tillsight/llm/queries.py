@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (benchmark_leaks, line_rules, mixing, near_duplicates, page_archive,
-                           page_text, repeated_passages, rule_ensemble, token_codes)
+from tillsight.llm import (benchmark_leaks, license_scan, line_rules, mixing, near_duplicates,
+                           page_archive, page_text, periodic_runs, repeated_passages,
+                           rule_ensemble, token_codes, whitening)
 from tillsight.session import work_folder
 from tillsight.sources.tables import read_table
 
@@ -64,3 +65,38 @@ def document_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Copies and place of every document in the mixture of sources."""
     return mixing.mix_sources(read_table(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the principal components of all, in standard deviations."""
+    return whitening.whiten(read_table(spark, tables, "embeddings")).withColumnRenamed(
+        "id", "vec_id")
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs per document, the longest one, and digests of runs and text.
+
+    The longest run is that of the most words, of equally long ones the first,
+    then that of the smallest period.  ``exponent_milli`` is its length in
+    thousandths of its period.  The digests are of all runs as lines of
+    ``start,length,period`` and of the collapsed text.
+    """
+    found = periodic_runs.periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"),
+        (-run["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.encode(lines, "utf-8"), 256).alias("runs_sha256"),
+        F.sha2(F.encode("collapsed_text", "utf-8"), 256).alias("collapsed_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License labels of every document."""
+    return license_scan.scan_licenses(read_table(spark, tables, "documents")).drop("spans")

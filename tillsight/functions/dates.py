@@ -30,6 +30,11 @@ def calendar_date(date: str | Column = "date") -> Column:
                       F.try_to_date(d, "yyyy/MM/dd"))
 
 
+def sale_month(date: str | Column = "date") -> Column:
+    """``yyyy-MM`` of a real calendar date in either spelling, else null."""
+    return F.date_format(calendar_date(date), "yyyy-MM")
+
+
 def day_index(day: str | Column, epoch: str = EPOCH_DAY) -> Column:
     """Whole days from ``epoch`` to the date column ``day``."""
     return F.datediff(_col(day), F.to_date(F.lit(epoch)))

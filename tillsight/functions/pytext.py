@@ -10,6 +10,8 @@ aggregated rows (one per day or item), never on sale lines.
 
 from __future__ import annotations
 
+import ast
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +43,13 @@ def key_list_text(key: str | Column, values: str | Column) -> Column:
     """``repr((key, [values...]))`` for a string key and an array of strings."""
     return _key_list_text(F.col(key) if isinstance(key, str) else key,
                           F.col(values) if isinstance(values, str) else values)
+
+
+@F.pandas_udf("key string, n bigint")
+def _parsed_key_count(lines: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([ast.literal_eval(line) for line in lines], columns=["key", "n"])
+
+
+def parsed_key_count(line: str | Column) -> Column:
+    """``key`` and ``n`` of a line written by :func:`key_count_text`; other lines fail."""
+    return _parsed_key_count(F.col(line) if isinstance(line, str) else line)

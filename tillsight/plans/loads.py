@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.session import read_stored
 from tillsight.sources import lines as L
 
 LOADED_SCHEMA = ("file_name string, line_no bigint, date string, time string, "
                  "id string, item string")
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string"
+RUN_SCHEMA = ("file_name string, line_no bigint, date string, time string, id string, "
+              "item string, value string, kind string")
 
 
 def classified_rows(lines: DataFrame) -> DataFrame:
@@ -46,10 +48,7 @@ def write_load(lines: DataFrame, folder: str, mode: str = "errorifexists") -> No
 
 
 def _read(spark: SparkSession, folder: str, kind: str, schema: str) -> DataFrame:
-    try:
-        data = spark.read.parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    data = read_stored(spark, folder, RUN_SCHEMA)
     cols = [c.split()[0] for c in schema.split(", ")]
     return data.where(F.col("kind") == kind).select(*cols)
 
@@ -73,10 +72,7 @@ def load_exports(lines: DataFrame, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental loads
 
 def _ledger(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{target}/ledger")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, run string")
+    return read_stored(spark, f"{target}/ledger", "file_name string, run string")
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
@@ -90,10 +86,6 @@ def pending_lines(lines: DataFrame, target: str) -> DataFrame:
     return lines.join(done, "file_name", "left_anti")
 
 
-RUN_SCHEMA = ("file_name string, line_no bigint, date string, time string, id string, "
-              "item string, value string, kind string")
-
-
 def stage_run(lines: DataFrame, target: str) -> str | None:
     """Write the lines of not-yet-loaded files under a new run; None if there are none.
 
@@ -104,13 +96,13 @@ def stage_run(lines: DataFrame, target: str) -> str | None:
     fresh = pending_lines(lines, target)
     run = uuid.uuid4().hex
     folder = f"{target}/rows/run={run}"
-    _with_headers(fresh).write.mode("errorifexists").partitionBy("kind").parquet(folder)
+    rows_with_headers(fresh).write.mode("errorifexists").partitionBy("kind").parquet(folder)
     if _files_in(lines.sparkSession, folder).isEmpty():
         return None
     return run
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def rows_with_headers(lines: DataFrame) -> DataFrame:
     """Classified rows plus one ``header`` row per header line, so every file shows."""
     headers = lines.where(L.is_header()).select(
         "file_name", "line_no", *[F.lit(None).cast("string").alias(n) for n in L.FIELDS],
@@ -148,10 +140,7 @@ def load_new_files(lines: DataFrame, target: str) -> str | None:
 
 def _committed(spark: SparkSession, target: str, kind: str, schema: str) -> DataFrame:
     runs = loaded_files(spark, target).select("run").distinct()
-    try:
-        rows = spark.read.parquet(f"{target}/rows")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = read_stored(spark, f"{target}/rows", f"{RUN_SCHEMA}, run string")
     cols = [c.split()[0] for c in schema.split(", ")]
     # Spark broadcasts the run list when its measured size allows.
     return rows.where(F.col("kind") == kind).join(runs, "run", "left_semi").select(*cols)
@@ -169,10 +158,7 @@ def incremental_quarantined(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- merged day counts
 
 def _count_versions(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{target}/counted")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, version bigint")
+    return read_stored(spark, f"{target}/counted", "file_name string, version bigint")
 
 
 def current_version(spark: SparkSession, target: str) -> int | None:
@@ -206,7 +192,7 @@ def merge_day_counts(lines: DataFrame, target: str) -> int | None:
     # One pass over the new lines classifies the batch (loaded, quarantined,
     # header); everything after reads the written batch.
     staged = f"{target}/batches/version={version}"
-    _with_headers(fresh).write.mode("overwrite").partitionBy("kind").parquet(staged)
+    rows_with_headers(fresh).write.mode("overwrite").partitionBy("kind").parquet(staged)
     files = _files_in(spark, staged)
     if files.isEmpty():
         return None

@@ -1,4 +1,4 @@
-"""Data-quality reports on the sales log: spellings and repeated rows."""
+"""Data-quality reports: spellings, repeated rows, late entries, saved counts."""
 
 from __future__ import annotations
 
@@ -105,3 +105,18 @@ def late_entries(sales: DataFrame, blocks: int | None = None) -> DataFrame:
 def late_entered_baskets(spark: SparkSession, tables: str) -> DataFrame:
     """Baskets entered into the log after later sales (see :func:`late_entries`)."""
     return late_entries(basket_lines(spark, tables))
+
+
+def saved_count_differences(saved: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``date, saved_n, loaded_n`` of every day on which a saved report is off.
+
+    ``saved`` has ``date, n`` as read from the report and ``loaded`` one row per
+    loaded sale line.  A day that one side lacks has 0 there.  Dates are compared
+    as text, so a report that counted header or damaged lines shows them.
+    """
+    sides = saved.select("date", F.col("n").alias("saved_n"), F.lit(0).alias("loaded_n")) \
+        .unionByName(keyed.count_by(loaded.select("date"), "date", name="loaded_n")
+                     .withColumn("saved_n", F.lit(0)))
+    both = sides.groupBy("date").agg(F.sum("saved_n").alias("saved_n"),
+                                     F.sum("loaded_n").alias("loaded_n"))
+    return both.where(F.col("saved_n") != F.col("loaded_n"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition
@@ -57,6 +58,19 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tillsight/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def read_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet files below ``folder``; no rows if nothing was written there yet.
+
+    Any other failure is raised: a ledger that cannot be read is not an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # Folders that materialize() wrote in this process and discard() may remove.
 _written: dict[int, str] = {}
 

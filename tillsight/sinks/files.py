@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.pytext import key_count_text, key_list_text
+from tillsight.functions.pytext import key_count_text, key_list_text, parsed_key_count
 
 # CSV conventions used on both sides: RFC 4180 quote doubling, spaces kept,
 # multi-line fields allowed.  A null is an unquoted empty field and an empty
@@ -41,6 +41,12 @@ def write_key_counts(df: DataFrame, key: str, count: str, folder: str) -> None:
     write_lines(df.select(key_count_text(key, count).alias("line")), "line", folder)
 
 
+def read_key_counts(spark: SparkSession, folder: str, key: str, count: str) -> DataFrame:
+    """Keyed counts read back from their tuple text, quotes and escapes undone."""
+    parsed = read_lines(spark, folder).select(parsed_key_count("line").alias("_parsed"))
+    return parsed.select(F.col("_parsed.key").alias(key), F.col("_parsed.n").alias(count))
+
+
 def write_key_lists(df: DataFrame, key: str, values: str, folder: str) -> None:
     """Each row as the Python tuple text of ``(key, [values...])``."""
     write_lines(df.select(key_list_text(key, values).alias("line")), "line", folder)

@@ -7,25 +7,24 @@ resend is an exact copy (same ``msg_id``) that may arrive much later.
 Resends are dropped by ``msg_id`` with Spark's streaming deduplication.
 Nothing is assumed about arrival order, so every id seen is kept in state
 (one small key per message, best held in the RocksDB state store, which
-spills to local disk and checkpoints incrementally).  Sale-time lateness does not matter here: counts
-per sale day keep one state row per day and accept a message however long
-after the sale it comes.
+spills to local disk and checkpoints incrementally).  Sale-time lateness does
+not matter here: a message counts however long after the sale it comes.
 
-Aggregated results are kept as snapshots: each micro-batch merges the rows
-it updated into the previous batch's snapshot (replacing updated keys,
+Small aggregated results are kept as snapshots: each micro-batch merges the
+rows it updated into the previous batch's snapshot (replacing updated keys,
 adding new ones) and writes ``<target>/snapshot=<batch id>``, overwriting
 on a retry of the same batch.  A snapshot has one row per day or item, so
-a batch costs the size of the result, not of the history.  Append-only
-results use Spark's file sink, which commits each batch once.  With the
-checkpoint folder kept, a stopped query restarts where it left off without
-losing or repeating a message.
+a batch costs the size of the result, not of the history.  Results that grow
+with the history (baskets, hours) are kept as the changes of every batch.
+Append-only results use Spark's file sink, which commits each batch once.
+With the checkpoint folder kept, a stopped query restarts where it left off
+without losing or repeating a message.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,6 +32,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillsight.functions.dates import sale_timestamp
 from tillsight.operators.approx import distinct_estimate
 from tillsight.operators.ranking import top_k_per_group
+from tillsight.session import read_stored
 from tillsight.sources.tables import FEED_SCHEMA
 
 
@@ -59,13 +59,6 @@ def _snapshot(target: str, batch_id: int) -> str:
     return f"{target}/snapshot={batch_id}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Merge rule: updated rows replace the previous rows of their keys (nulls match)."""
     def merge(previous: DataFrame, updates: DataFrame) -> DataFrame:
@@ -83,7 +76,7 @@ def to_snapshots(updates: DataFrame, schema: str, merge: Callable[[DataFrame, Da
     """Merge each micro-batch's updated rows into the result snapshot."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _read_or_empty(spark, _snapshot(target, batch_id - 1), schema)
+        previous = read_stored(spark, _snapshot(target, batch_id - 1), schema)
         merged = merge(previous, batch.select(*previous.columns))
         merged.write.mode("overwrite").parquet(_snapshot(target, batch_id))
 
@@ -93,15 +86,12 @@ def to_snapshots(updates: DataFrame, schema: str, merge: Callable[[DataFrame, Da
 
 def current_snapshot(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The latest snapshot below ``target``; empty before the first batch."""
-    try:
-        files = spark.read.parquet(target).inputFiles()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    files = read_stored(spark, target, schema).inputFiles()
     ids = {int(part.split("=", 1)[1]) for f in files for part in f.split("/")
            if part.startswith("snapshot=")}
     if not ids:
         return spark.createDataFrame([], schema)
-    return _read_or_empty(spark, _snapshot(target, max(ids)), schema)
+    return read_stored(spark, _snapshot(target, max(ids)), schema)
 
 
 def to_table(rows: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
@@ -207,18 +197,89 @@ def approx_daily_baskets(feed: DataFrame, target: str, checkpoint: str) -> DataS
                         target, checkpoint)
 
 
+# ---------------------------------------------------------------- results too large to rewrite
+
+def to_changes(updates: DataFrame, target: str, checkpoint: str,
+               prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataStreamWriter:
+    """Keep each micro-batch's updated rows as ``<target>/batch=<batch id>``.
+
+    A batch costs what it changed, however long the history; readers combine the
+    batches.  A retried batch writes the same folder again.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    return (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint))
+
+
+BASKETS_SCHEMA = ("id string, date string, time string, items array<string>, lines bigint, "
+                  "last_sent_at timestamp")
+
+
+def baskets(feed: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
+    """Whole baskets, updated whenever another of their messages arrives.
+
+    A basket keeps the set of its messages as state.  Copies of a message are
+    equal, so the set holds it once and no list of all ids seen is needed.
+    """
+    message = F.struct("date", "time", "msg_id", "sent_at", "item")
+    held = feed.groupBy("id").agg(F.array_sort(F.collect_set(message)).alias("messages"))
+    first = F.col("messages")[0]
+    items = F.array_sort(F.filter("messages.item", lambda item: item.isNotNull()))
+    rows = held.select("id", first["date"].alias("date"), first["time"].alias("time"),
+                       items.alias("items"), F.size("messages").cast("bigint").alias("lines"),
+                       F.array_max("messages.sent_at").alias("last_sent_at"))
+    return to_changes(rows, target, checkpoint)
+
+
+def current_baskets(spark: SparkSession, target: str) -> DataFrame:
+    """Every basket as of the last message about it."""
+    stored = read_stored(spark, target, f"{BASKETS_SCHEMA}, batch bigint")
+    names = [column for column in stored.columns if column not in ("id", "batch")]
+    return stored.groupBy("id").agg(F.max_by(F.struct(*names), "batch").alias("latest")).select(
+        "id", "latest.*")
+
+
+HOURLY_SCHEMA = "hour_start timestamp, item string, n bigint, late bigint, last_sent_at timestamp"
+# How long after an hour its counts are taken as complete.
+HOUR_LATENESS = "2 hours"
+
+
 def windowed_item_counts(feed: DataFrame, target: str, checkpoint: str,
-                         lateness: str = "2 hours") -> DataStreamWriter:
-    """Item counts per hour of sale time, written once the watermark closes the hour.
+                         lateness: str = HOUR_LATENESS) -> DataStreamWriter:
+    """Item counts per hour of sale time; every message counts once, however late.
+
+    Each micro-batch adds the counts of its new messages, so the stream keeps
+    no counts in its state.  ``late`` counts the messages sent more than
+    ``lateness`` after the end of their hour.  Messages without a real sale time
+    count under a null hour.
+    """
+    hour = F.date_trunc("hour", sale_timestamp("date", "time"))
+
+    def added(batch: DataFrame) -> DataFrame:
+        closing = F.col("hour_start") + F.expr(f"INTERVAL 1 hour + INTERVAL {lateness}")
+        return batch.withColumn("hour_start", hour).groupBy("hour_start", "item").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("sent_at") > closing).alias("late"),
+            F.max("sent_at").alias("last_sent_at"))
+
+    return to_changes(unique_messages(feed), target, checkpoint, added)
+
+
+def hourly_item_counts(spark: SparkSession, target: str,
+                       lateness: str = HOUR_LATENESS) -> DataFrame:
+    """``hour_start, hour_end, item, n, late, closed`` as of all messages so far.
 
-    The watermark follows sale time; messages later than ``lateness`` behind
-    the newest sale are left out, which is the price of closing hours.
+    An hour is closed once the newest message was sent ``lateness`` after its
+    end.  ``n - late`` is the count with which it closed; late messages still
+    correct ``n`` afterwards.
     """
-    timed = feed.withColumn("sold_at", sale_timestamp("date", "time")) \
-        .where(F.col("sold_at").isNotNull())
-    unique = timed.withWatermark("sold_at", lateness).dropDuplicates(["msg_id", "sold_at"])
-    counts = unique.groupBy(F.window("sold_at", "1 hour").alias("hour"), "item") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.select(F.col("hour.start").alias("hour_start"),
-                         F.col("hour.end").alias("hour_end"), "item", "n")
-    return to_table(rows, target, checkpoint)
+    added = read_stored(spark, target, f"{HOURLY_SCHEMA}, batch bigint")
+    newest = added.agg(F.max("last_sent_at").alias("newest"))  # one row
+    counts = added.groupBy("hour_start", "item").agg(F.sum("n").alias("n"),
+                                                     F.sum("late").alias("late"))
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 hour")
+    closed = hour_end + F.expr(f"INTERVAL {lateness}") <= F.col("newest")
+    return counts.join(F.broadcast(newest)).select(
+        "hour_start", hour_end.alias("hour_end"), "item", "n", "late",
+        F.coalesce(closed, F.lit(False)).alias("closed"))

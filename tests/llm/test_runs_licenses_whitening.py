@@ -99,7 +99,7 @@ def test_phrases_and_notices_are_found_where_they_stand(spark):
 
 def test_characteristic_polynomial_and_roots_are_exact(spark):
     # Eigenvalues 0, 2, 2 and 5 in another basis.
-    turn = np.array([[1, 1, 1, 1], [1, -1, 1, -1], [1, 1, -1, -1], [1, -1, -1, 1]], object)  # rows of length 2
+    turn = np.array([[1, 1, 1, 1], [1, -1, 1, -1], [1, 1, -1, -1], [1, -1, -1, 1]], object)
     matrix = turn @ np.diag([0, 2, 2, 5]).astype(object) @ turn.T  # four times these values
     polynomial = whitening.characteristic_polynomial(spark, matrix)
     assert polynomial == [0, -1280, 384, -36, 1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import unicodedata
 
 import duckdb
 import pytest
@@ -57,9 +58,17 @@ def rows_of(df) -> list:
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
 
+def _item_key(text: str | None) -> str | None:
+    return unicodedata.normalize("NFC", text.strip().casefold()) or None if text else None
+
+
 def duck_rows(sql: str, folder: str) -> list:
-    """Rows of a DuckDB query over the Parquet tables of ``folder``, sorted."""
+    """Rows of a DuckDB query over the Parquet tables of ``folder``, sorted.
+
+    ``item_key(text)`` is the item key as its definition states it.
+    """
     con = duckdb.connect()
+    con.create_function("item_key", _item_key, ["VARCHAR"], "VARCHAR", null_handling="special")
     for name in os.listdir(folder):
         if name.endswith(".parquet"):
             view = name[: -len(".parquet")]

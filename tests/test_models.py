@@ -7,8 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of, tables
+from tillsight.functions.dates import calendar_date
 from tillsight.operators import baskets as B
-from tillsight.operators.forecast import fit_daily_model, forecast_days
+from tillsight.operators.forecast import (fit_daily_model, forecast_days, forecast_volume,
+                                          item_demand)
 from tillsight.plans import quality, trends
 from tillsight.sources.tables import basket_lines
 
@@ -63,7 +65,6 @@ def test_daily_forecast_beats_flat_mean_on_held_out_weeks(spark):
 
 def test_suggestions_beat_popularity_on_held_out_baskets(spark):
     from pyspark.sql import Window
-    from tillsight.plans.baskets import popular_items
     pairs = B.basket_items(basket_lines(spark, tables("sf0.1")))
     # Every tenth basket (by a hash of its id) is held out of the rules.
     held = F.xxhash64("id") % 10 == 0
@@ -81,7 +82,7 @@ def test_suggestions_beat_popularity_on_held_out_baskets(spark):
         .where(F.col("size") >= 2)
     hidden = ranked.where(F.col("r") == 1).select("id", "item")
     shown = ranked.where(F.col("r") > 1).select("id", "item")
-    popular = popular_items(train, count, 11)
+    popular = B.popular_items(train, count, 300)
 
     def hit_rate(suggestions):
         return suggestions.join(hidden, ["id", "item"]).count() / hidden.count()
@@ -91,24 +92,64 @@ def test_suggestions_beat_popularity_on_held_out_baskets(spark):
     assert with_rules > popularity
 
 
-def test_item_forecast_beats_flat_recent_mean_on_held_out_days(spark):
-    from tillsight.functions.dates import calendar_date
-    from tillsight.operators.forecast import weekday_scaled_mean
+def test_every_basket_gets_the_most_popular_items_it_lacks(spark):
+    # Made-up baskets: item k is in the baskets from number k on; one basket holds 30 of 32.
+    held = {str(i): set(range(min(i, 29) + 1)) for i in range(60)}
+    held["large"] = set(range(32)) - {3, 30}
+    held["rare"] = {31}
+    pairs = spark.createDataFrame([(i, f"{item:02}") for i, items in held.items() for item in items],
+                                  "id string, item string")
+    popular = B.popular_items(pairs, len(held), 30 + 3)
+    got = {}
+    for row in B.most_popular_missing(pairs, popular, 3).collect():
+        got.setdefault(row["id"], []).append(int(row["item"]))
+    order = [int(row["item"]) for row in popular.orderBy("rank").collect()]
+    assert {i: sorted(items) for i, items in got.items()} == {
+        i: sorted([item for item in order if item not in items][:3]) for i, items in held.items()}
+
+
+def test_item_forecast_beats_recent_means_on_held_out_days(spark):
     sales = basket_lines(spark, tables("sf0.1")).where(F.col("item").isNotNull()) \
         .select("item", calendar_date("date").alias("day")).where(F.col("day").isNotNull()) \
-        .cache()
+        .groupBy("item", "day").agg(F.count(F.lit(1)).alias("n")).cache()
+    per_day = sales.groupBy("day").agg(F.sum("n").alias("n")).cache()
     model_error = flat_error = 0.0
-    # Six held-out weeks at the end of the log, one forecast per day.
-    for offset in range(42):
+    # Held-out days at the end of the log, one forecast per day.
+    for offset in range(0, 42, 3):
         target = date(2023, 10, 1) + timedelta(days=offset)
-        actual = {r[0]: r[1] for r in sales.where(F.col("day") == F.lit(target))
-                  .groupBy("item").count().collect()}
-        predicted = {r[0]: r[2] for r in weekday_scaled_mean(sales, target).collect()}
+        actual = dict(sales.where(F.col("day") == F.lit(target)).select("item", "n").collect())
+        past = per_day.where(F.col("day") < F.lit(target))
+        volume = forecast_volume(past, target, 1).first()["forecast"]
+        predicted = {r[0]: r[2] for r in item_demand(sales, target, volume).collect()}
         flat = {r[0]: r[1] / 28 for r in sales.where(
             (F.col("day") >= F.lit(target - timedelta(days=28))) & (F.col("day") < F.lit(target)))
-            .groupBy("item").count().collect()}
-        items = set(actual) | set(flat)
+            .groupBy("item").agg(F.sum("n")).collect()}
+        items = set(actual) | set(predicted)
         model_error += sum(abs(predicted.get(i, 0) - actual.get(i, 0)) for i in items)
         flat_error += sum(abs(flat.get(i, 0) - actual.get(i, 0)) for i in items)
     sales.unpersist()
-    assert model_error < flat_error
+    per_day.unpersist()
+    assert model_error < 0.95 * flat_error
+
+
+def test_every_item_ever_sold_has_a_forecast(spark):
+    # Made-up counts: a steady item, one that stopped a year ago, and a new one.
+    start = date(2022, 1, 3)
+    rows = [("steady", start + timedelta(days=i), 10) for i in range(400)]
+    rows += [("gone", start + timedelta(days=i), 10) for i in range(35)]
+    rows += [("new", start + timedelta(days=399), 1)]
+    grid = spark.createDataFrame(rows, "item string, day date, n bigint")
+    got = {r[0]: r[2] for r in item_demand(grid, start + timedelta(days=400), 12.0).collect()}
+    assert 9 < got["steady"] < 12 and 0 < got["gone"] < 1 and 0 < got["new"] < 1
+
+
+def test_short_logs_are_forecast_by_what_they_show(spark):
+    # Made-up counts: 20 on Saturdays, 10 on other days.
+    start = date(2023, 1, 2)
+    days = [(start + timedelta(days=i), 20 if i % 7 == 5 else 10) for i in range(70)]
+    schema = "day date, n bigint"
+    weeks = forecast_volume(spark.createDataFrame(days, schema), start + timedelta(days=70), 7)
+    assert [round(r[1]) for r in weeks.orderBy("date").collect()] == [10] * 5 + [20, 10]
+    few = forecast_volume(spark.createDataFrame(days[:3], schema), start + timedelta(days=3), 2)
+    assert rows_of(few) == [("2023-01-05", 10.0), ("2023-01-06", 10.0)]
+    assert forecast_volume(spark.createDataFrame([], schema), start, 7).count() == 0

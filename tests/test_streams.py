@@ -61,7 +61,7 @@ def test_stream_day_items_and_top_item(spark):
                             ("2021-03-04", "Latte", 1)]
 
 
-def test_hourly_item_counts_close_hours_after_the_watermark(spark):
+def test_hourly_item_counts_keep_late_messages_and_close_hours(spark):
     base = work_folder(spark, "stream-hours")
     incoming, target, checkpoint = f"{base}/in", f"{base}/out", f"{base}/ck"
     # Made-up sales: two hours of lattes, then a day later, then one very late sale.
@@ -69,13 +69,32 @@ def test_hourly_item_counts_close_hours_after_the_watermark(spark):
              (2, T0, "2021-03-01", "08:20:00", "2", "Latte"),
              (2, T0, "2021-03-01", "08:20:00", "2", "Latte"),
              (3, T0, "2021-03-01", "09:05:00", "3", "Bagel")]
-    second = [(4, T0 + timedelta(days=1), "2021-03-02", "12:00:00", "4", "Latte")]
+    second = [(4, T0 + timedelta(days=1), "2021-03-02", "12:00:00", "4", "Latte"),
+              (7, T0 + timedelta(days=1), "someday", "12:00:00", "4", None)]
     third = [(5, T0 + timedelta(days=2), "2021-03-01", "08:30:00", "5", "Latte"),
-             (6, T0 + timedelta(days=2), "2021-03-03", "12:00:00", "6", "Bagel")]
+             (6, T0 + timedelta(days=2), "2021-03-03", "07:00:00", "6", "Bagel")]
+    seen = []
     for part in (first, second, third):
         spark.createDataFrame(part, FEED_SCHEMA).write.mode("append").parquet(incoming)
         S.run_available(S.windowed_item_counts(S.feed_stream(spark, incoming), target,
                                                checkpoint))
-    got = rows_of(spark.read.parquet(target).select("hour_start", "item", "n"))
-    assert got == [(datetime(2021, 3, 1, 8), "Latte", 2), (datetime(2021, 3, 1, 9), "Bagel", 1),
-                   (datetime(2021, 3, 2, 12), "Latte", 1)]
+        counts = S.hourly_item_counts(spark, target).select("hour_start", "item", "n", "late",
+                                                            "closed")
+        seen.append(rows_of(counts))
+    eight, nine = datetime(2021, 3, 1, 8), datetime(2021, 3, 1, 9)
+    assert seen[0] == [(eight, "Latte", 2, 0, False), (nine, "Bagel", 1, 0, False)]
+    undated = (None, None, 1, 0, False)
+    assert seen[1] == [undated, (eight, "Latte", 2, 0, True), (nine, "Bagel", 1, 0, True),
+                       (datetime(2021, 3, 2, 12), "Latte", 1, 0, False)]
+    assert seen[2] == [undated, (eight, "Latte", 3, 1, True), (nine, "Bagel", 1, 0, True),
+                       (datetime(2021, 3, 2, 12), "Latte", 1, 0, True),
+                       (datetime(2021, 3, 3, 7), "Bagel", 1, 0, False)]
+
+
+def test_baskets_come_together_from_late_and_repeated_messages(spark):
+    got = rows_of(S.current_baskets(spark, _run(spark, S.baskets)))
+    assert got[:4] == [
+        ("1", "2021-03-01", "08:00:00", ("Bagel", "Latte"), 2, T0 + timedelta(seconds=5)),
+        ("2", "2021-03-01", "08:01:00", ("Latte",), 1, T0 + timedelta(minutes=1)),
+        ("3", "2021-03-01", "08:02:00", (), 1, T0 + timedelta(minutes=2)),
+        ("4", "2021-02-26", "17:00:00", ("Scone",), 1, T0 + timedelta(days=3))]

@@ -62,17 +62,3 @@ def sale_timestamp(date: str | Column = "date", time: str | Column = "time") ->
     return F.try_to_timestamp(F.concat_ws(" ", F.replace(_col(date), F.lit("/"), F.lit("-")),
                                           _col(time)),
                               F.lit("yyyy-MM-dd HH:mm:ss"))
-
-
-def date_text_between(date: str | Column, start, end) -> Column:
-    """Rows whose date text lies in ``[start, end)`` in either spelling.
-
-    A plain comparison of text with literals, so Spark pushes it into the
-    Parquet scan and skips row groups outside the range.  Real dates in
-    either spelling have a fixed width, so text order is date order; texts
-    that are not real dates may pass and are left to :func:`calendar_date`.
-    """
-    d = _col(date)
-    iso = (d >= F.lit(start.isoformat())) & (d < F.lit(end.isoformat()))
-    slash = (d >= F.lit(start.strftime("%Y/%m/%d"))) & (d < F.lit(end.strftime("%Y/%m/%d")))
-    return iso | slash

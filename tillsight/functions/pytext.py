@@ -15,7 +15,7 @@ import ast
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 
 def _text(value):
@@ -45,7 +45,7 @@ def key_list_text(key: str | Column, values: str | Column) -> Column:
                           F.col(values) if isinstance(values, str) else values)
 
 
-@F.pandas_udf("key string, n bigint")
+@F.pandas_udf(StructType().add("key", StringType()).add("n", LongType()))
 def _parsed_key_count(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([ast.literal_eval(line) for line in lines], columns=["key", "n"])
 

@@ -159,15 +159,44 @@ def association_rules(pairs: DataFrame, item_baskets: DataFrame, basket_count: i
         (confidence / (F.col("_cons").cast("double") / F.lit(float(basket_count)))).alias("lift"))
 
 
+def popular_items(pairs: DataFrame, basket_count: int, count: int) -> DataFrame:
+    """``rank, item, share``: the ``count`` items in the most baskets, ranked from 1.
+
+    ``share`` is the part of all baskets that hold the item; ties go to the first
+    name.
+    """
+    top = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n")) \
+        .orderBy(F.desc("n"), "item").limit(count)
+    return top.select(F.row_number().over(Window.orderBy(F.desc("n"), "item")).alias("rank"),
+                      "item", (F.col("n") / F.lit(basket_count)).alias("share"))
+
+
+def most_popular_missing(basket_pairs: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """``id, item, share``: for every basket the ``k`` most popular items it lacks.
+
+    Of the ranks a basket holds, in order, the j-th has ``rank - j`` missing ones
+    below it.  So its i-th missing rank is i plus the held ranks with fewer than
+    i missing ones below them, which needs no list of what a basket lacks.
+    ``popular`` must rank ``k`` more items than the largest basket holds.
+    """
+    ranks = popular.select("item", "rank")
+    held = basket_pairs.join(ranks, "item", "left").groupBy("id").agg(
+        F.array_sort(F.collect_set("rank")).alias("held"))
+    missing = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: i + F.size(
+        F.filter("held", lambda rank, before: rank - before - 1 < i)))
+    return held.select("id", F.explode(missing).alias("rank")).join(popular, "rank").select(
+        "id", "item", "share")
+
+
 def completion_suggestions(basket_pairs: DataFrame, rules: DataFrame, k: int = 3,
-                           popular: list[tuple[str, float]] | None = None) -> DataFrame:
+                           popular: DataFrame | None = None) -> DataFrame:
     """Up to ``k`` items to suggest per basket, from 'who buys A also buys B' rules.
 
     A basket's candidates are the consequents of rules whose antecedent it
     holds and whose consequent it lacks, scored by the best confidence (the
     share of baskets with the antecedent that also hold the item).  The most
-    popular items, scored by their share of all baskets, are candidates for
-    every basket, so a basket whose items have no rules still gets
+    popular items that it lacks, scored by their share of all baskets, are
+    candidates too, so a basket whose items have no rules still gets
     suggestions and a rule only wins where it beats plain popularity.
     Candidates rank by score, then lift, then name.  Rules are few (only
     frequent pairs); the join from basket items to rules is an equi-join on
@@ -175,12 +204,9 @@ def completion_suggestions(basket_pairs: DataFrame, rules: DataFrame, k: int = 3
     """
     hits = basket_pairs.join(rules.withColumnRenamed("antecedent", "item"), "item") \
         .select("id", F.col("consequent").alias("item"), "confidence", "lift")
-    if popular:
-        prior = F.array(*[F.struct(F.lit(item).alias("item"), F.lit(float(share)).alias("confidence"),
-                                   F.lit(1.0).alias("lift")) for item, share in popular])
-        baskets = basket_pairs.select("id").distinct()
-        hits = hits.unionByName(
-            baskets.select("id", F.explode(prior).alias("_p")).select("id", "_p.*"))
+    if popular is not None:
+        hits = hits.unionByName(most_popular_missing(basket_pairs, popular, k).select(
+            "id", "item", F.col("share").alias("confidence"), F.lit(1.0).alias("lift")))
     best = hits.groupBy("id", "item").agg(F.max("confidence").alias("confidence"),
                                           F.max("lift").alias("lift"))
     fresh = best.join(basket_pairs, ["id", "item"], "left_anti")

@@ -9,11 +9,11 @@ the fit is small whatever the size of the log.
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_index
@@ -33,57 +33,77 @@ def calendar_features(day: str = "day") -> list[Column]:
     return cols
 
 
-FEATURES = (["t"] + [f"dow{k}" for k in range(2, 8)]
-            + [f"{f}{k}" for k in range(1, HARMONICS + 1) for f in ("sin", "cos")])
+WEEKLY_FEATURES = ["t"] + [f"dow{k}" for k in range(2, 8)]
+FEATURES = WEEKLY_FEATURES + [f"{f}{k}" for k in range(1, HARMONICS + 1) for f in ("sin", "cos")]
 
 
-def fit_daily_model(per_day: DataFrame, day: str = "day", value: str = "n"):
-    """Fit the seasonal linear model to (day, value) rows."""
+def fit_daily_model(per_day: DataFrame, day: str = "day", value: str = "n",
+                    features: list[str] = FEATURES):
+    """Fit the linear model of some of the calendar features to (day, value) rows."""
     train = per_day.select(*calendar_features(day), F.col(value).cast("double").alias("label"))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(train)
     return LinearRegression(featuresCol="features", labelCol="label", solver="normal") \
         .fit(assembled)
 
 
-def forecast_days(spark: SparkSession, model, first_day: str, days: int) -> DataFrame:
+def forecast_days(spark: SparkSession, model, first_day: str, days: int,
+                  features: list[str] = FEATURES) -> DataFrame:
     """Predictions for ``days`` consecutive days starting at ``first_day`` (yyyy-MM-dd)."""
     future = spark.range(days).select(
         F.date_add(F.to_date(F.lit(first_day)), F.col("id").cast("int")).alias("day"))
     feats = future.select("day", *calendar_features("day"))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(feats)
     return model.transform(assembled).select(
         F.date_format("day", "yyyy-MM-dd").alias("date"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"))
 
 
-def weekday_scaled_mean(item_days: DataFrame, target: date, recent_days: int = 28,
-                        season_weeks: int = 52) -> DataFrame:
-    """Per item, lines expected on ``target``: recent daily mean times a weekday factor.
+def forecast_volume(per_day: DataFrame, first_day: date, days: int) -> DataFrame:
+    """``date, forecast``: lines expected on the ``days`` days from ``first_day`` on.
 
-    ``item_days`` holds one row per sale line with ``item`` and ``day`` (a
-    date).  The item's mean over the ``recent_days`` before ``target`` (days
-    without sales count as zero) is scaled by how busy ``target``'s weekday
-    is: the shop's lines per such weekday over the ``season_weeks`` before
-    it, divided by its lines per day over the same span.  The factor pools
-    all items, so it is stable even for rarely sold ones.  Items that did not
-    sell in the recent window are left out.
+    The pattern follows from the selling days there are: trend, weekday and season
+    from two years on, trend and weekday from four weeks on, and their mean before
+    that.  No row without any selling day.
     """
-    season_start = target - timedelta(days=7 * season_weeks)
-    history = item_days.where((F.col("day") >= F.lit(season_start))
-                              & (F.col("day") < F.lit(target)))
-    same_weekday = F.dayofweek("day") == F.dayofweek(F.lit(target))
-    totals = history.agg(F.count(F.lit(1)).alias("lines"),
-                         F.count(F.when(same_weekday, 1)).alias("weekday_lines"),
-                         F.min("day").alias("first")).first()
-    factor = 1.0
-    if totals["lines"]:
-        span = (target - max(totals["first"], season_start)).days
-        weekdays = sum(1 for d in range(1, span + 1) if (target - timedelta(days=d)).weekday()
-                       == target.weekday())
-        if weekdays:
-            factor = (totals["weekday_lines"] / weekdays) / (totals["lines"] / span)
-    recent = item_days.where((F.col("day") >= F.lit(target - timedelta(days=recent_days)))
-                             & (F.col("day") < F.lit(target)))
-    return recent.groupBy("item").agg(
-        (F.count(F.lit(1)) / F.lit(float(recent_days)) * F.lit(factor)).alias("forecast")) \
-        .select("item", F.lit(target.isoformat()).alias("date"), "forecast")
+    spark = per_day.sparkSession
+    past = per_day.agg(F.count(F.lit(1)).alias("count"), F.avg("n").alias("mean"),
+                       F.datediff(F.max("day"), F.min("day")).alias("span")).first()
+    if not past["count"]:
+        return spark.createDataFrame([], "date string, forecast double")
+    if past["count"] < 28:
+        return spark.range(days).select(
+            F.date_format(F.date_add(F.lit(first_day), F.col("id").cast("int")),
+                          "yyyy-MM-dd").alias("date"), F.lit(past["mean"]).alias("forecast"))
+    features = FEATURES if past["span"] >= 2 * DAYS_PER_YEAR - 28 else WEEKLY_FEATURES
+    return forecast_days(spark, fit_daily_model(per_day, features=features),
+                         first_day.isoformat(), days, features)
+
+
+# Days after which a sale counts half in an item's share of sales.
+HALF_LIFE_DAYS = 90
+# Average selling days without a sale that every item is taken to have had before its first.
+UNSOLD_DAYS = 7
+
+
+def item_demand(item_days: DataFrame, target: date, volume: float,
+                half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """``item, date, forecast``: lines of every item expected on ``target``.
+
+    ``item_days`` has ``item, day, n``; days from ``target`` on are ignored.  An
+    item's share of all lines since it first sold, recent days weighing more, is
+    applied to ``volume``, the lines the shop expects that day.  Every item that
+    ever sold has a row; one that stopped selling fades out.  A week without
+    sales is added before the first one, so that a single sale of a new item
+    does not count as its daily rate.
+    """
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(target), F.col("day")) / F.lit(half_life))
+    aged = item_days.where(F.col("day") < F.lit(target)).withColumn("n", F.col("n") * weight)
+    # One row per selling day, so the running total over them is small.
+    days = aged.groupBy("day").agg(F.sum("n").alias("n"))
+    later = Window.orderBy(F.desc("day"))
+    unsold = F.lit(UNSOLD_DAYS) * F.avg("n").over(Window.partitionBy())
+    since = days.select(F.col("day").alias("first"), (F.sum("n").over(later) + unsold).alias("all"))
+    items = aged.groupBy("item").agg(F.sum("n").alias("n"), F.min("day").alias("first"))
+    return items.join(since, "first").select(
+        "item", F.lit(target.isoformat()).alias("date"),
+        (F.col("n") / F.col("all") * F.lit(volume)).alias("forecast"))

@@ -72,23 +72,17 @@ def association_rules(spark: SparkSession, tables: str) -> DataFrame:
 SUGGESTIONS_PER_BASKET = 3
 
 
-def popular_items(pairs: DataFrame, basket_count: int, count: int) -> list[tuple[str, float]]:
-    """The ``count`` items in the most baskets, with their share of all baskets."""
-    top = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")) \
-        .orderBy(F.col("baskets").desc(), F.col("item").asc()).limit(count).collect()
-    return [(row["item"], row["baskets"] / basket_count) for row in top]
-
-
 def basket_completion_suggestions(spark: SparkSession, tables: str,
                                   k: int = SUGGESTIONS_PER_BASKET) -> DataFrame:
     """For every basket in the log, up to ``k`` items it lacks that its items suggest.
 
     Rules are learned from all baskets (frequent pairs, as in
     :func:`association_rules`) and written once; there are few of them.  The
-    ``k + 8`` most popular items back the rules up, so every basket that
-    lacks some of them gets suggestions.
+    most popular items that a basket lacks back the rules up, so every basket
+    gets ``k`` suggestions unless it lacks fewer items of the menu.
     """
     pairs, basket_count, min_baskets = _basket_support(spark, tables)
     rules = materialize(_rules(pairs, basket_count, min_baskets), "basket-rules")
-    popular = popular_items(pairs, basket_count, k + 8)
+    largest = pairs.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    popular = materialize(baskets.popular_items(pairs, basket_count, largest + k), "popular-items")
     return baskets.completion_suggestions(pairs, rules, k, popular)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import calendar_date, date_text_between, day_index
-from tillsight.operators.forecast import (FEATURES, fit_daily_model, forecast_days,
-                                          weekday_scaled_mean)
+from tillsight.functions.dates import calendar_date, day_index
+from tillsight.operators.forecast import forecast_volume, item_demand
 from tillsight.operators.trend import line_fit
+from tillsight.session import materialize
 from tillsight.sources.tables import basket_lines
 
 
@@ -45,38 +45,30 @@ def daily_volume_forecast(spark: SparkSession, tables: str,
                           days: int = FORECAST_DAYS) -> DataFrame:
     """Lines per day forecast for the ``days`` days after the log ends.
 
-    A linear model of trend, weekday and yearly season fitted on the
-    selling days; closed days are not treated as zero demand.
+    Fitted on the selling days; closed days are not treated as zero demand.
     """
-    per_day = calendar_day_counts(basket_lines(spark, tables).select("date")).cache()
+    per_day = materialize(calendar_day_counts(basket_lines(spark, tables).select("date")),
+                          "day-counts")
     last = per_day.agg(F.max("day")).first()[0]
-    if last is None or per_day.count() < len(FEATURES) + 1:
-        per_day.unpersist()
-        return spark.createDataFrame([], "date string, forecast double")
-    model = fit_daily_model(per_day)
-    per_day.unpersist()
-    start = (last + timedelta(days=1)).isoformat()
-    return forecast_days(spark, model, start, days)
+    return forecast_volume(per_day, last + timedelta(days=1) if last else date.today(), days)
 
 
 def item_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Next-day lines per item, for the day after the log's last selling day.
+    """Next-day lines of every item ever sold, for the day after the log ends.
 
-    Each item's daily mean over the last four weeks, scaled by how busy that
-    weekday is for the shop over the last year (see
-    :func:`tillsight.operators.forecast.weekday_scaled_mean`).
+    The log is reduced once to lines per item and day; see
+    :func:`tillsight.operators.forecast.item_demand`.
     """
-    log = basket_lines(spark, tables)
-    last = log.select(F.max(calendar_date("date"))).first()[0]
+    sales = basket_lines(spark, tables).where(F.col("item").isNotNull())
+    grid = materialize(sales.select("item", calendar_date("date").alias("day"))
+                       .where(F.col("day").isNotNull())
+                       .groupBy("item", "day").agg(F.count(F.lit(1)).alias("n")), "item-days")
+    last = grid.agg(F.max("day")).first()[0]
     if last is None:
         return spark.createDataFrame([], "item string, date string, forecast double")
     target = last + timedelta(days=1)
-    # Only the last year is read: the range test on the date text reaches the scan.
-    recent = log.where(F.col("item").isNotNull()
-                       & date_text_between("date", target - timedelta(days=7 * 52), target))
-    sales = recent.select("item", calendar_date("date").alias("day")) \
-        .where(F.col("day").isNotNull())
-    return weekday_scaled_mean(sales, target)
+    per_day = grid.groupBy("day").agg(F.sum("n").alias("n"))
+    return item_demand(grid, target, forecast_volume(per_day, target, 1).first()["forecast"])
 
 
 UNUSUAL_DAYS_SQL = """

@@ -71,13 +71,16 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         f"{folder}/records")
 
     # Each payload is taken from the record that the others would refer to.
-    source = stored.where("response IS NOT NULL").select(F.col("response").alias("page_id"),
-                                                         "digest")
-    known = pages.join(source, "page_id").where(F.sha2("payload", 256) == F.col("digest"))
+    # Rows that repeat it are together after the join, so payloads move only once.
+    source = stored.where("response IS NOT NULL").select("response", "digest")
+    known = (pages.join(source, (F.col("page_id") == F.col("response"))
+                        & (F.sha2("payload", 256) == F.col("digest")))
+             .dropDuplicates(["response", "digest"]))
     unnamed = (pages.where("page_id IS NULL").withColumn("digest", F.sha2("payload", 256))
-               .join(stored.where("response IS NULL").select("digest"), "digest", "left_semi"))
+               .join(stored.where("response IS NULL").select("digest"), "digest", "left_semi")
+               .dropDuplicates(["digest"]))
     (known.select("digest", "payload").union(unnamed.select("digest", "payload"))
-     .dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads"))
+     .write.parquet(f"{folder}/payloads"))
 
 
 def _field(name: str) -> Column:

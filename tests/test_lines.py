@@ -94,3 +94,18 @@ def test_late_messages_with_malformed_sale_date(spark):
                                      "time string, id string, item string")
     got = rows_of(feed.late_messages(df))
     assert got == [("2021-03-01", 2, 1, 2), ("2021/03/01", 1, 0, None)]
+
+
+@pytest.mark.parametrize("held", [3, 200_000])
+def test_combined_values_do_not_depend_on_what_tasks_hold(spark, monkeypatch, held):
+    monkeypatch.setattr(user_code, "HELD_PARTIALS", held)
+    monkeypatch.setitem(user_code.combine_per_key.__globals__, "HELD_PARTIALS", held)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = spark.range(200).selectExpr("IF(id % 11 = 0, NULL, CAST(id % 11 AS STRING)) AS k",
+                                           "id AS v")
+        got = user_code.combine_per_key(rows, "k", "v", lambda values: int(values.max()),
+                                        "string", "bigint")
+        assert rows_of(got) == rows_of(rows.groupBy("k").max("v"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

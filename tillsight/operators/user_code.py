@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+# Partial results that a task of combine_per_key holds before it merges or passes them on.
+HELD_PARTIALS = 200_000
+
+
 def map_values(df: DataFrame, fn: Callable, column: str, output: str,
                return_type: DataType | str, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus ``output = fn(column)`` for every row."""
@@ -57,7 +61,8 @@ def combine_per_key(df: DataFrame, key: str, value: str,
 
     ``merge`` takes a pandas Series of values or partial results and returns
     one value; it must be associative and commutative, because partial
-    results are merged in whatever order tasks finish.
+    results are merged in whatever order tasks finish.  A task holds a bounded
+    number of partial results, however many keys there are.
     """
     output = output or value
     schema = f"{key} {key_type}, {output} {value_type}"
@@ -66,15 +71,29 @@ def combine_per_key(df: DataFrame, key: str, value: str,
         grouped = frame.groupby(key, dropna=False, sort=False)[column].agg(merge)
         return pd.DataFrame({key: grouped.index.to_list(), output: grouped.to_list()})
 
+    def merge_parts(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return merge_frame(pd.concat(parts, ignore_index=True), output)
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [merge_frame(batch, value) for batch in batches]
+        parts: list[pd.DataFrame] = []
+        for batch in batches:
+            parts.append(merge_frame(batch, value))
+            if sum(map(len, parts)) > HELD_PARTIALS:
+                parts = [merge_parts(parts)]
+                if 2 * len(parts[0]) > HELD_PARTIALS:  # many keys: leave the rest to the end
+                    yield parts.pop()
         if parts:
-            yield merge_frame(pd.concat(parts, ignore_index=True), output)
+            yield merge_parts(parts)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if parts:
-            yield merge_frame(pd.concat(parts, ignore_index=True), output)
+        last = None  # the last key so far may go on in the next batch
+        for batch in batches:
+            merged = merge_parts([batch] if last is None else [last, batch])
+            last = merged[-1:]
+            if len(merged) > 1:
+                yield merged[:-1]
+        if last is not None:
+            yield last
 
     partials = df.select(key, value).mapInPandas(partial, schema)
-    return partials.repartition(key).mapInPandas(final, schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)

@@ -63,46 +63,40 @@ def frequent_itemsets(pairs_source: DataFrame, min_baskets: int) -> DataFrame:
 
     Level 1 counts baskets per item.  Level k joins the frequent (k-1)-sets
     sharing their first k-2 items into candidates, keeps candidates whose
-    every (k-1)-subset is frequent, and counts a candidate's baskets by
-    joining basket items to candidate items and keeping the baskets that
-    match all k.  Only frequent items take part after level 1, and each level
-    is written once to the checkpoint folder so that lineage stays short.
+    every (k-1)-subset is frequent, and counts the baskets that hold them.
+    Baskets are written once as the sorted list of their frequent items, so a
+    level reads them without a shuffle and sends only its counts on.
     """
     items = pairs_source.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)
     level = _written(items.select(F.array("item").alias("items"), "baskets"))
-    frequent_items = level.select(F.col("items")[0].alias("item"))
-    # Baskets restricted to frequent items.  Each frequent item is in at least
-    # min_baskets baskets, so there are at most (pairs / min_baskets) of them
-    # and the item list is small enough for Spark to broadcast.  Each row
-    # carries its basket's number of frequent items: level k only reads
-    # baskets with at least k of them, and the written width column lets the
-    # Parquet reader skip the rest.  A basket has one row per distinct
-    # frequent item, so the per-basket window is bounded by the item list.
-    kept = pairs_source.join(frequent_items, "item")
-    source = _written(kept.withColumn(
-        "width", F.count(F.lit(1)).over(Window.partitionBy("id"))))
+    # A frequent item is in at least min_baskets baskets, so there are at most
+    # (pairs / min_baskets) of them, and no basket's list is longer than that.
+    # The written width lets the Parquet reader skip baskets too small for a level.
+    held = pairs_source.join(level.select(F.col("items")[0].alias("item")), "item") \
+        .groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("held"))
+    baskets = _written(held.select("held", F.size("held").alias("width")).where("width > 1"))
     levels = [level]
     k = 1
     while True:
         k += 1
-        wide = source.where(F.col("width") >= k).select("id", "item")
         if k == 2:
             # Pairs come straight from the baskets: no candidate step needed.
-            counted = pair_counts(wide) \
-                .where(F.col("baskets") >= min_baskets)
-            level = counted.select(F.array("item_a", "item_b").alias("items"), "baskets")
+            firsts = baskets.select("held", F.posexplode("held").alias("at", "first"))
+            sets = firsts.select("first", F.explode(
+                F.slice("held", F.col("at") + 2, F.size("held"))).alias("second")) \
+                .groupBy("first", "second").agg(F.count(F.lit(1)).alias("baskets")) \
+                .select(F.array("first", "second").alias("items"), "baskets")
         else:
             cands = _written(_candidates(level, k))
             if cands.isEmpty():
                 break
-            members = cands.select("cand", F.explode("items").alias("item"))
-            hits = wide.join(members, "item").groupBy("id", "cand").agg(
-                F.count(F.lit(1)).alias("_hit")).where(F.col("_hit") == k)
-            support = hits.groupBy("cand").agg(F.count(F.lit(1)).alias("baskets")) \
-                .where(F.col("baskets") >= min_baskets)
-            level = cands.join(support, "cand").select("items", "baskets")
-        level = _written(level)
+            # A basket meets the candidates that start with one of its items.
+            wide = baskets.where(F.col("width") >= k).select("held", F.explode("held").alias("first"))
+            sets = wide.join(cands.select("items", F.col("items")[0].alias("first")), "first") \
+                .where(F.size(F.array_except("items", "held")) == 0) \
+                .groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
+        level = _written(sets.where(F.col("baskets") >= min_baskets))
         if level.isEmpty():
             break
         levels.append(level)

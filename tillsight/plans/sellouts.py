@@ -8,6 +8,8 @@ to be expected and none came, the product had most likely run out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,19 @@ HOURS = 24
 MIN_MISSED = 5.0
 
 
-def _per_hour(value: str | Column) -> Column:
-    """Sums of ``value`` for every hour of the day, as an array of 24."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.array(*(F.coalesce(F.sum(F.when(F.col("hour") == hour, value)), F.lit(0))
-                     for hour in range(HOURS)))
+def _per_hour(lines_in: Callable[[int], Column]) -> Column:
+    """Sums of ``lines_in(hour)`` for every hour of the day, as an array of 24."""
+    return F.array(*(F.coalesce(F.sum(lines_in(hour)), F.lit(0)) for hour in range(HOURS)))
+
+
+def _sold_in(hour: int) -> Column:
+    return F.when(F.col("hour") == hour, F.col("n"))
+
+
+def _clock(second: str) -> Column:
+    """``HH:mm:ss`` of a second of the day."""
+    at = F.col(second)
+    return F.format_string("%02d:%02d:%02d", F.floor(at / 3600), F.floor(at / 60) % 60, at % 60)
 
 
 def early_stops(sales: DataFrame, min_missed: float = MIN_MISSED) -> DataFrame:
@@ -38,29 +48,34 @@ def early_stops(sales: DataFrame, min_missed: float = MIN_MISSED) -> DataFrame:
     hour's lines is taken over all days on which it sold, in all its spellings.
     Lines without a real date and time or without a product are left out.
     """
+    # Numbers rather than texts: Spark hashes only values of fixed size when it aggregates.
+    second = valid_hour("time") * 3600 + F.substring("time", 4, 2).try_cast("int") * 60 \
+        + F.substring("time", 7, 2).try_cast("int")
     timed = sales.select(calendar_date("date").alias("day"), valid_hour("time").alias("hour"),
-                         "time", "item").where("day IS NOT NULL AND hour IS NOT NULL")
+                         second.alias("second"), "item").where(
+                             "day IS NOT NULL AND hour IS NOT NULL")
     grid = materialize(
         timed.join(item_products(sales), "item").where(F.col("product").isNotNull())
         .groupBy("product", "day", "hour").agg(F.count(F.lit(1)).alias("n"),
-                                               F.max("time").alias("last")), "product-hours")
-    shop = materialize(grid.groupBy("day").agg(_per_hour("n").alias("shop"),
+                                               F.max("second").alias("last")), "product-hours")
+    shop = materialize(grid.groupBy("day").agg(_per_hour(_sold_in).alias("shop"),
                                                F.max("last").alias("closing")), "shop-hours")
     days = grid.groupBy("product", "day").agg(F.sum("n").alias("lines"),
                                               F.max("last").alias("last_sale")).join(shop, "day")
-    open_hours = days.select("product", F.posexplode("shop").alias("hour", "n"))
-    usual = grid.groupBy("product").agg(_per_hour("n").alias("sold")).join(
-        open_hours.groupBy("product").agg(_per_hour("n").alias("open")), "product").select(
+    around = days.groupBy("product").agg(_per_hour(lambda hour: F.get("shop", F.lit(hour))).alias(
+        "open"))
+    usual = grid.groupBy("product").agg(_per_hour(_sold_in).alias("sold")).join(
+        around, "product").select(
             "product", F.zip_with("sold", "open", lambda sold, all_lines: F.when(
                 all_lines > 0, sold / all_lines).otherwise(0.0)).alias("share"))
-    last_hour = F.substring("last_sale", 1, 2).cast("int")
+    last_hour = F.floor(F.col("last_sale") / 3600)
     expected = F.aggregate(
         F.filter(F.zip_with("shop", "share", lambda lines, share: lines * share),
                  lambda _, hour: hour > last_hour), F.lit(0.0), lambda total, lines: total + lines)
     return days.join(usual, "product").withColumn("missed", expected).where(
         F.col("missed") >= min_missed).select(
-            F.date_format("day", "yyyy-MM-dd").alias("date"), "product", "lines", "last_sale",
-            "closing", "missed")
+            F.date_format("day", "yyyy-MM-dd").alias("date"), "product", "lines",
+            _clock("last_sale").alias("last_sale"), _clock("closing").alias("closing"), "missed")
 
 
 def early_sellouts(spark: SparkSession, tables: str) -> DataFrame:

@@ -47,21 +47,51 @@ def _by_id(df) -> dict:
     return {row.doc_id: row for row in df.collect()}
 
 
-def test_near_duplicates_match_brute_force(documents):
+def _components(texts: list[str | None]) -> dict[int, tuple[int, int, bool]]:
+    """Set size, component and whether to keep it of every text, by comparing all pairs."""
     sets = {}
-    for i, text in enumerate(_texts()):
+    for i, text in enumerate(texts):
         words = [re.sub("[A-Z]+", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
         size = min(5, len(words))
         sets[i] = {tuple(words[k:k + size]) for k in range(len(words) - size + 1)} if words else set()
+    links = [(i, j) for i in sets for j in range(i) if sets[i]
+             and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
     component = {i: i for i in sets}
     for _ in sets:
-        for i in sets:
-            for j in sets:
-                if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                    component[i] = component[j] = min(component[i], component[j])
-    got = _by_id(near_duplicates.near_duplicates(documents))
-    assert {i: (row.n_shingles, row.component_id, row.kept) for i, row in got.items()} == {
-        i: (len(sets[i]), component[i], component[i] == i) for i in sets}
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    return {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
+
+
+def _found_components(documents) -> dict[int, tuple[int, int, bool]]:
+    return {i: (row.n_shingles, row.component_id, row.kept)
+            for i, row in _by_id(near_duplicates.near_duplicates(documents)).items()}
+
+
+def test_near_duplicates_match_brute_force(documents):
+    assert _found_components(documents) == _components(_texts())
+
+
+def test_families_in_crowded_buckets_match_brute_force(spark, monkeypatch):
+    # Every bucket with outsiders counts as crowded.  Families differ from the
+    # common text by too much to link with it; in a family each text changes two
+    # words of the one before, so that its ends are linked only through the middle.
+    monkeypatch.setattr(near_duplicates, "HEAVY_PAIRS", 0)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [base, *([*base[:i], f"x{i}", *base[i + 1:]] for i in range(5, 300, 30))]
+    for family in range(10):
+        own = list(base)
+        for step in range(6):
+            for place in draw.sample(range(300), 2 if step else 7):
+                own[place] = f"f{family} s{step} p{place}".replace(" ", "-")
+            texts.append(list(own))
+    draw.shuffle(texts)
+    texts = [" ".join(words) for words in texts]
+    expected = _components(texts)
+    assert 5 < sum(kept for *_, kept in expected.values()) < 30
+    assert _found_components(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id bigint, text string")) == expected
 
 
 def test_own_windows_count_only_between_crowded_rows(spark):

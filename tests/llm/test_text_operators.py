@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -174,6 +175,19 @@ def test_token_files_hold_the_tokenizers_ids(spark, documents):
         start += len(ids)
 
 
+@pytest.mark.parametrize("alone", [True, False])
+def test_white_space_and_marks_are_encoded_as_the_tokenizer_does(alone):
+    encoder = token_codes._Encoder(
+        os.path.join(os.environ["TOKENIZER_DIR"], token_codes.TOKENIZER_FILE))
+    texts = ["", " ", "a", " a", "a ", "\n", "\nb", "x\n\ny", "a  b", "tab\tx y", "\r\n x",
+             "é à ü, ñ.", "1,2 3.", "don't it's 'tis", "a <|endoftext|>", "日本 語。", "A.\nB.",
+             "x " * 3000]
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for batch in [[text] for text in texts] if alone else [texts, texts[::-1]]:
+        for text, ids in zip(batch, encoder.encode(pa.array(batch))):
+            assert ids.tolist() == want[texts.index(text)], text
+
+
 def test_archive_gives_back_every_record(spark):
     page = "<p>é" + "x" * 1000
     rows = [(1, "http://a", page), (2, "http://b", page), (3, None, "short"), (4, "u", "short"),

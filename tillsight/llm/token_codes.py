@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,24 +142,48 @@ class _Encoder:
             asked[piece] = ids + tails[tail]
         return asked
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [text.replace("\n", " \n").split(" ") if self.by_piece else [text, ""]
-                  for text in texts]
-        found = [[*map(self.known.get, parts[1:])] for parts in pieces]
-        new = {part for parts, ids in zip(pieces, found) if None in ids
-               for part, known in zip(parts[1:], ids) if known is None}
-        if new:
-            asked = self._ask_pieces({piece for piece in new if _is_one_word(piece)})
-            found = [[known or asked.get(part) for part, known in zip(parts[1:], ids)]
-                     if None in ids else ids for parts, ids in zip(pieces, found)]
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known.update(asked)
-        whole = [None in ids or parts[0].split() not in ([], [parts[0]])
-                 for parts, ids in zip(pieces, found)]
-        first = self._ask([text if alone else parts[0]
-                           for text, parts, alone in zip(texts, pieces, whole)])
-        return [np.frombuffer(start if alone else start + b"".join(ids), "<u4")
-                for start, ids, alone in zip(first, found, whole)]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of every text of a string array without nulls."""
+        if not self.by_piece:
+            return [np.frombuffer(ids, "<u4") for ids in self._ask(texts.to_pylist())]
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        starts = parts.offsets.to_numpy()
+        pieces = parts.flatten().dictionary_encode()
+        places = pieces.indices.to_numpy().astype(np.int64)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [*map(self.known.get, distinct)]
+        new = {piece for piece, known in zip(distinct, ids) if known is None}
+        asked = self._ask_pieces({piece for piece in new if _is_one_word(piece)})
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known.update(asked)
+        ids = [known or asked.get(piece) for piece, known in zip(distinct, ids)]
+
+        # A text's first piece has no space before it, so it is asked for by
+        # itself; so are whole texts with other white space, whose further
+        # pieces then add nothing.
+        opening = places[starts[:-1]]
+        joined = np.array([own is not None for own in ids])
+        plain = joined | np.array([piece == "" for piece in distinct])
+        usual = joined[places]
+        usual[starts[:-1]] = plain[opening]
+        by_piece = np.logical_and.reduceat(usual, starts[:-1])
+        table = [own or b"" for own in ids] + self._ask(
+            [distinct[place] if split else text.as_py()
+             for text, place, split in zip(texts, opening, by_piece)])
+        places[np.repeat(~by_piece, np.diff(starts))] = len(table)
+        places[starts[:-1]] = len(ids) + np.arange(len(texts))
+        return _joined([*table, b""], places, starts)
+
+
+def _joined(table: list[bytes], places: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Ids of the table's entries at ``places``, one array for each stretch of places."""
+    sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+    own = sizes[places]
+    ends = np.cumsum(own)
+    # How far the ids of an entry move from the table to the result.
+    moved = (np.cumsum(sizes) - sizes)[places] - (ends - own)
+    ids = np.frombuffer(b"".join(table), "<u4")[np.arange(ends[-1]) + np.repeat(moved, own)]
+    return np.split(ids, ends[starts[1:-1] - 1])
 
 
 def _is_one_word(piece: str) -> bool:
@@ -174,8 +199,8 @@ def _encode(path: str):
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = [np.append(own, np.uint32(END_OF_TEXT)) for own in encoder.encode(texts)]
+                ids = [np.append(own, np.uint32(END_OF_TEXT))
+                       for own in encoder.encode(part.column("text").fill_null(""))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(own) for own in ids], pa.int64()),
                      pa.array([encode_levels(own) for own in ids], _LEVELS)],

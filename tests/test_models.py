@@ -11,7 +11,7 @@ from tillsight.functions.dates import calendar_date
 from tillsight.operators import baskets as B
 from tillsight.operators.forecast import (fit_daily_model, forecast_days, forecast_volume,
                                           item_demand)
-from tillsight.plans import quality, trends
+from tillsight.plans import baskets, quality, trends
 from tillsight.sources.tables import basket_lines
 
 
@@ -108,6 +108,55 @@ def test_every_basket_gets_the_most_popular_items_it_lacks(spark):
         i: sorted([item for item in order if item not in items][:3]) for i, items in held.items()}
 
 
+def _plain_suggestions(held, rules, popular, k):
+    """The definition of the suggestions, basket by basket."""
+    expected = []
+    for basket, items in held.items():
+        found = {}
+        lacking = [(item, share, 1.0) for item, share in popular if item not in items][:k]
+        for item, score, lift in lacking + [(b, c, lift) for a, b, c, lift in rules
+                                            if a in items and b not in items]:
+            best = found.get(item, (0.0, 0.0))
+            found[item] = max(best[0], score), max(best[1], lift)
+        ranked = sorted(found.items(), key=lambda hit: (-hit[1][0], -hit[1][1], hit[0]))
+        expected += [(basket, pos, item, round(score, 9), round(lift, 9))
+                     for pos, (item, (score, lift)) in enumerate(ranked[:k], 1)]
+    return sorted(expected, key=repr)
+
+
+def test_suggestions_match_their_definition_in_any_batches(spark, monkeypatch):
+    # Made-up baskets of 1 to 9 of 12 items; some hold nothing that has rules.
+    held = {str(i): {f"i{(i * j * j + j) % 12:02}" for j in range(i % 9 + 1)} for i in range(90)}
+    pairs = spark.createDataFrame([(i, item) for i, items in held.items() for item in items],
+                                  "id string, item string")
+    gathered = B.gathered_baskets(pairs)
+    items = B.item_baskets(gathered)
+    rules = B.association_rules(B.pair_counts(pairs), items, len(held), 9)
+    popular = B.most_held(items, len(held), 9 + 3)
+    expected = _plain_suggestions(
+        held, [(r.antecedent, r.consequent, r.confidence, r.lift) for r in rules.collect()],
+        [(r["item"], r.share) for r in popular.orderBy("rank").collect()], 3)
+    assert rows_of(B.suggestions(gathered, rules, 3, popular)) == expected
+    monkeypatch.setattr(B, "_CANDIDATES", 50)
+    assert rows_of(B.completion_suggestions(pairs, rules, 3, popular)) == expected
+
+
+def test_pairs_of_wide_and_narrow_baskets_add_up(spark, monkeypatch):
+    pairs = spark.createDataFrame([(str(i), f"i{j}") for i in range(12) for j in range(i)],
+                                  "id string, item string")
+    some = pairs.where("item < 'i7'").select("item").distinct()
+    expected = rows_of(B.pair_counts(pairs.join(some, "item")))
+    for wide in (100, 5, 1):
+        monkeypatch.setattr(B, "_WIDE", wide)
+        assert rows_of(B.pair_counts_among(B.gathered_baskets(pairs), some)) == expected
+
+
+def test_suggestions_never_shuffle_or_join_candidates(spark):
+    found = baskets.basket_completion_suggestions(spark, tables("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_item_forecast_beats_recent_means_on_held_out_days(spark):
     sales = basket_lines(spark, tables("sf0.1")).where(F.col("item").isNotNull()) \
         .select("item", calendar_date("date").alias("day")).where(F.col("day").isNotNull()) \

@@ -37,36 +37,38 @@ def item_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     return baskets.pair_counts(baskets.basket_items(basket_lines(spark, tables)))
 
 
-def _basket_support(spark: SparkSession, tables: str):
-    """Distinct (basket, item) pairs, written once, with the basket count and support floor.
-
-    The pairs feed several steps (item support, pair counts, suggestions), so
-    they are written once to the checkpoint folder instead of deduplicated
-    again for each.
-    """
+def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:
+    """Item sets bought together in at least 0.5% of baskets (and at least 2)."""
+    # Several steps read the distinct pairs, so they are written once.
     pairs = materialize(baskets.basket_items(basket_lines(spark, tables)), "basket-items")
     basket_count = pairs.select("id").distinct().count()
-    return pairs, basket_count, baskets.min_baskets_for(basket_count)
+    return baskets.frequent_itemsets(pairs, baskets.min_baskets_for(basket_count))
 
 
-def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:
-    """Item sets bought together in at least 0.5% of baskets (and at least 2)."""
-    pairs, _, min_baskets = _basket_support(spark, tables)
-    return baskets.frequent_itemsets(pairs, min_baskets)
+def _gathered(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, int, int]:
+    """Baskets and baskets per item, both written once, with the number and largest size of baskets.
+
+    Baskets feed several steps (item support, pair counts, suggestions), none of
+    which has to shuffle the log again.
+    """
+    held = materialize(baskets.gathered_baskets(basket_lines(spark, tables)), "baskets")
+    items = materialize(baskets.item_baskets(held), "item-baskets")
+    count, largest = held.agg(F.count(F.lit(1)), F.max("width")).first()
+    return held, items, count, largest or 0
 
 
-def _rules(pairs: DataFrame, basket_count: int, min_baskets: int) -> DataFrame:
-    item_baskets = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+def _rules(held: DataFrame, items: DataFrame, basket_count: int) -> DataFrame:
+    min_baskets = baskets.min_baskets_for(basket_count)
     # Only items frequent on their own can be in a frequent pair.
-    frequent = item_baskets.where(F.col("baskets") >= min_baskets)
-    source = pairs.join(frequent.select("item"), "item")
-    return baskets.association_rules(baskets.pair_counts(source), frequent,
+    frequent = items.where(F.col("baskets") >= min_baskets)
+    return baskets.association_rules(baskets.pair_counts_among(held, frequent), frequent,
                                      basket_count, min_baskets)
 
 
 def association_rules(spark: SparkSession, tables: str) -> DataFrame:
     """'Who buys A also buys B' for frequent pairs, with confidence and lift."""
-    return _rules(*_basket_support(spark, tables))
+    held, items, basket_count, _ = _gathered(spark, tables)
+    return _rules(held, items, basket_count)
 
 
 SUGGESTIONS_PER_BASKET = 3
@@ -77,12 +79,10 @@ def basket_completion_suggestions(spark: SparkSession, tables: str,
     """For every basket in the log, up to ``k`` items it lacks that its items suggest.
 
     Rules are learned from all baskets (frequent pairs, as in
-    :func:`association_rules`) and written once; there are few of them.  The
-    most popular items that a basket lacks back the rules up, so every basket
-    gets ``k`` suggestions unless it lacks fewer items of the menu.
+    :func:`association_rules`); there are few of them.  The most popular items
+    that a basket lacks back the rules up, so every basket gets ``k`` suggestions
+    unless it lacks fewer items of the menu.
     """
-    pairs, basket_count, min_baskets = _basket_support(spark, tables)
-    rules = materialize(_rules(pairs, basket_count, min_baskets), "basket-rules")
-    largest = pairs.groupBy("id").count().agg(F.max("count")).first()[0] or 0
-    popular = materialize(baskets.popular_items(pairs, basket_count, largest + k), "popular-items")
-    return baskets.completion_suggestions(pairs, rules, k, popular)
+    held, items, basket_count, largest = _gathered(spark, tables)
+    popular = baskets.most_held(items, basket_count, largest + k)
+    return baskets.suggestions(held, _rules(held, items, basket_count), k, popular)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import pytest
 
 from tests.conftest import duck_rows, rows_of, tables
+from tillsight.operators import baskets as operators
 from tillsight.plans import baskets, quality, sketches, trends
 
 
@@ -92,7 +94,6 @@ def _brute_force_itemsets(folder):
         size += 1
         keep = {i for k in level for i in k}
         nxt: dict = {}
-        from itertools import combinations
         for items in by_basket.values():
             mine = sorted(items & keep)
             for combo in combinations(mine, size):
@@ -210,3 +211,31 @@ def test_approx_top_merges_many_task_sketches(spark):
     top = sorted(exact.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert {i for _, i, _ in got} == {i for i, _ in top} or \
         all(exact[i] >= top[-1][1] - 0.002 * total for _, i, _ in got)
+
+
+def test_pairs_shuffle_each_basket_once(spark):
+    sales = spark.createDataFrame([("1", "Tea"), ("1", "Bun")], "id string, item string")
+    pairs = operators.pair_counts(operators.basket_items(sales))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # One shuffle gathers the baskets, the other adds up the counts.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+# Made-up lines: null fields, an empty name, repeated lines, a basket of one item and ids
+# that differ by a space.
+ODD_LINES = [("1", "Tea"), ("1", "Bun"), ("1", "Bun"), ("1", None), (None, "Tea"), (None, "Bun"),
+             ("1 ", "tea"), ("1 ", "Tea"), ("2", ""), ("2", "Tea"), ("2", "Bun"), ("3", "Roll"),
+             ("4", None), ("", "Éclair"), ("", "Tea"), ("", "")]
+
+
+@pytest.mark.parametrize("lines", [ODD_LINES, []])
+def test_pairs_of_odd_lines(spark, tmp_path, lines):
+    spark.createDataFrame(lines, "id string, item string") \
+        .write.parquet(str(tmp_path / "basket_lines.parquet"))
+    want: dict = {}
+    for basket in {b for b, _ in lines if b is not None}:
+        held = sorted({item for b, item in lines if b == basket and item is not None})
+        for pair in combinations(held, 2):
+            want[pair] = want.get(pair, 0) + 1
+    assert rows_of(baskets.item_pair_counts(spark, str(tmp_path))) == \
+        sorted(((*pair, n) for pair, n in want.items()), key=repr)

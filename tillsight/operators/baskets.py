item_pair_counts: gather baskets of item numbers, no self-join

Symptom: The log was shuffled twice and the second copy read twice; 10 million lines (0.05 GB) wrote 270 MB and read 401 MB of shuffle data.
Evidence: Of that, 121 MB were the distinct (basket, item) rows and 131 MB the same rows again for the self-join, whose two sides both read them.
Fix: Each basket is gathered once, partly before the shuffle, and makes its pairs where it is read. Item texts are numbered first and put back into the counted pairs; Spark chooses the join by the measured size of that list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 418 s, shuffle 3.36 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.36 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 738 -> 40 MB; at 6 GB of input CPU 4013 -> 1531 s, shuffle 20.77 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.08 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 738 -> 76 MB; with hot keys, at 1 GB of input CPU 760 -> 480 s, shuffle 3.20 -> 0.98 GB, spill 0.43 -> 0.22 GB, read 0.28 -> 0.39 GB, longest task 76 -> 41 s, peak JVM execution memory of a task 2886 -> 1510 MB.

@@ -27,6 +27,35 @@ def basket_items(sales: DataFrame) -> DataFrame:
         .select("id", "item").distinct()
 
 
+def item_numbers(sales: DataFrame) -> DataFrame:
+    """``item, number``: one number for every distinct non-null item text, in no order.
+
+    Written once, so the numbers stay the same and Spark knows the size of the
+    list when it joins it.
+    """
+    items = sales.select("item").where(F.col("item").isNotNull()).distinct()
+    return materialize(items.select("item", F.monotonically_increasing_id().alias("number")),
+                       "item-numbers")
+
+
+def numbered(sales: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``id, item`` of the sales with each item's number instead of its text.
+
+    Baskets of numbers take much less room than baskets of texts while they are
+    gathered and shuffled.  Lines without an item are left out.
+    """
+    return sales.select("id", "item").join(numbers, "item") \
+        .select("id", F.col("number").alias("item"))
+
+
+def named(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """The rows with the item texts back in the given columns of item numbers."""
+    for column in columns:
+        names = numbers.select(F.col("number").alias(column), F.col("item").alias("_name"))
+        rows = rows.join(names, column).withColumn(column, F.col("_name")).drop("_name")
+    return rows
+
+
 def gathered_baskets(sales: DataFrame) -> DataFrame:
     """``id, items, width``: every basket once, with its distinct non-null items in any order.
 
@@ -54,18 +83,20 @@ def basket_sizes(sales: DataFrame) -> DataFrame:
 def pair_counts(pairs_source: DataFrame) -> DataFrame:
     """Baskets holding both items, for every unordered pair seen together.
 
-    A self-join of (id, item) on the basket with ``a.item < b.item``: each
-    basket yields each of its pairs once and a single-item basket none.  Only
-    the join needs a basket's rows together, so adaptive execution can split a
-    very large basket across tasks.
+    Baskets are gathered once and yield each of their pairs once where they are
+    read, so apart from the baskets only counts are shuffled.
     """
-    a = pairs_source.select(F.col("id"), F.col("item").alias("item_a"))
-    b = pairs_source.select(F.col("id"), F.col("item").alias("item_b"))
-    together = a.join(b, "id").where(F.col("item_a") < F.col("item_b"))
-    return together.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+    firsts = gathered_baskets(pairs_source).where(F.col("width") > 1) \
+        .select("items", F.posexplode("items").alias("at", "first"))
+    pairs = firsts.select("first", F.explode(
+        F.slice("items", F.col("at") + 2, F.size("items"))).alias("second"))
+    return pairs.groupBy(F.least("first", "second").alias("item_a"),
+                         F.greatest("first", "second").alias("item_b")) \
+        .agg(F.count(F.lit(1)).alias("baskets"))
 
 
-# Baskets with more items make their pairs in a join, which spreads them across tasks.
+# Baskets with more items are dealt out anew before they make their pairs, so that
+# those of one file do not all make them in one task.
 _WIDE = 100
 
 

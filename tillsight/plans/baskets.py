@@ -34,7 +34,14 @@ GROUP BY 1, 2"""
 
 def item_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Baskets holding both items, for every pair bought together at least once."""
-    return baskets.pair_counts(baskets.basket_items(basket_lines(spark, tables)))
+    sales = basket_lines(spark, tables)
+    numbers = baskets.item_numbers(sales)
+    pairs = baskets.named(
+        baskets.pair_counts(baskets.basket_items(baskets.numbered(sales, numbers))),
+        numbers, "item_a", "item_b")
+    # Pairs are in the order of the numbers; the first name comes first in the result.
+    return pairs.select(F.least("item_a", "item_b").alias("item_a"),
+                        F.greatest("item_a", "item_b").alias("item_b"), "baskets")
 
 
 def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:

@@ -60,6 +60,21 @@ def test_empty_tables(spark):
     assert rows_of(sellouts.early_stops(sales)) == []
 
 
+def test_months_are_read_once_per_date_text(spark):
+    # Made-up lines: both spellings of a date, days that don't exist, repeated and null fields.
+    lines = [("2023-05-01", "1", "Tea"), ("2023-05-01", "1", "Tea"), ("2023/05/02", "1", " TEA"),
+             ("2023-05-01", None, "Tea"), ("2023-05-01", "2", None), ("2023-02-30", "3", "Tea"),
+             ("2023-06-01", "1", "Soap"), ("", "1", "Tea"), ("2023-06-01 ", "1", "Tea")]
+    sales = spark.createDataFrame([(day, "08:00:00", *rest) for day, *rest in lines], SALES_SCHEMA)
+    menu = spark.createDataFrame([(1, "Tea", "drink"), (2, "tea", "drink"), (3, "Tea", "gift"),
+                                  (4, "Soap", None)], MENU_SCHEMA)
+    got = products.sales_by_category(sales, menu)
+    assert rows_of(got) == [("2023-05", "drink", 4, 1), ("2023-05", "gift", 4, 1),
+                            ("2023-05", None, 1, 1), ("2023-06", None, 1, 1)]
+    # No line's date is parsed or formatted after the months were found.
+    assert "yyyy" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sellouts_are_told_from_slow_sellers(spark):
     # Made-up sales of 20 days: tea sells every hour, buns too but for one day, rolls rarely.
     rows = []

category_sales: find the month of each date text once

Symptom: 10 million lines (0.05 GB) took 1007 CPU seconds a GB: 923 in the JVM, 14 in Python, 67 in garbage collection.
Evidence: The stage that reads the lines took 37 of the CPU seconds. Its plan parses and formats the date of every line twice, in the filter and in the selected columns.
Fix: Months are found once per distinct date text and joined to the lines, as the products are. Spark chooses the join by the measured size of that list.
Effect: at 1 GB of input CPU 579 -> 424 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 2584 -> 1564 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.40 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 571 -> 604 MB; with hot keys, at 1 GB of input CPU 578 -> 328 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -32,6 +32,18 @@ def item_products(*tables: DataFrame) -> DataFrame:
     return materialize(distinct.select("item", item_key("item").alias("product")), "item-products")
 
 
+def sale_months(sales: DataFrame) -> DataFrame:
+    """``date, month`` for every distinct date text that is a real date.
+
+    Reading a date costs more than everything else done to a line, and a day has
+    many lines, so the months are found once and joined back like the products.
+    """
+    dates = sales.select("date").distinct().select("date", sale_month().alias("month"))
+    # Texts without a month are left out after writing: Spark would move the
+    # condition ahead of distinct() and read the date of every line again.
+    return materialize(dates, "sale-months").where(F.col("month").isNotNull())
+
+
 def menu_products(menu: DataFrame) -> DataFrame:
     """Distinct ``product, category`` of the menu; entries without a name are left out."""
     return menu.select(item_key("item").alias("product"), "category") \
@@ -152,8 +164,7 @@ def sales_by_category(sales: DataFrame, menu: DataFrame) -> DataFrame:
     categories = menu_products(menu).where(F.col("category").isNotNull())
     items = materialize(item_products(sales).join(categories, "product").select("item", "category"),
                         "item-categories")
-    dated = sales.select(sale_month().alias("month"), "id", "item").where(
-        F.col("month").isNotNull())
+    dated = sales.join(sale_months(sales), "date").select("month", "id", "item")
     baskets = dated.join(items, "item", "left").groupBy("month", "category", "id").agg(
         F.count(F.lit(1)).alias("n"))
     return baskets.groupBy("month", "category").agg(F.sum("n").alias("lines"),

@@ -239,3 +239,21 @@ def test_pairs_of_odd_lines(spark, tmp_path, lines):
             want[pair] = want.get(pair, 0) + 1
     assert rows_of(baskets.item_pair_counts(spark, str(tmp_path))) == \
         sorted(((*pair, n) for pair, n in want.items()), key=repr)
+
+
+@pytest.mark.parametrize("lines", [ODD_LINES, []])
+def test_rules_of_odd_lines(spark, tmp_path, lines):
+    spark.createDataFrame(lines, "id string, item string") \
+        .write.parquet(str(tmp_path / "basket_lines.parquet"))
+    held: dict = {}
+    for basket, item in lines:
+        if basket is not None and item is not None:
+            held.setdefault(item, set()).add(basket)
+    count = len(set().union(*held.values()))
+    want = [(a, b, len(both), round(len(both) / len(held[a]), 9),
+             round(len(both) / len(held[a]) / (len(held[b]) / count), 9))
+            for a in held for b in held if a != b and len(both := held[a] & held[b]) >= 2]
+    got = baskets.association_rules(spark, str(tmp_path))
+    assert rows_of(got) == sorted(want, key=repr)
+    # Baskets are gathered as numbers, which take less memory than texts.
+    assert "items:array<bigint>" in got._jdf.queryExecution().executedPlan().toString()

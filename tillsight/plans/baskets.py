association_rules: gather baskets of item numbers

Symptom: 60 million lines spilled 1012 MB to disk and shuffled 1117 MB (6 cores, 5400 MB of memory).
Evidence: All of the spill is in the tasks that read the log. They gather each basket's items before the shuffle, and for that sort up to 6 million lines with their item texts in memory.
Fix: Items are numbered before baskets are gathered, so tasks hold a number in place of each text; the texts are put back into the few finished rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 529 -> 354 s, shuffle 1.89 -> 0.91 GB, spill 1.33 -> 0.00 GB, read 0.60 -> 0.71 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 135 -> 106 MB; at 6 GB of input CPU 2116 -> 1624 s, shuffle 11.37 -> 5.63 GB, spill 10.76 -> 0.00 GB, read 3.51 -> 4.21 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 135 -> 142 MB; with hot keys, at 1 GB of input CPU 505 -> 408 s, shuffle 1.59 -> 0.78 GB, spill 1.09 -> 0.00 GB, read 0.57 -> 0.68 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 169 -> 106 MB.

@@ -52,13 +52,13 @@ def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:
     return baskets.frequent_itemsets(pairs, baskets.min_baskets_for(basket_count))
 
 
-def _gathered(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, int, int]:
+def _gathered(sales: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
     """Baskets and baskets per item, both written once, with the number and largest size of baskets.
 
     Baskets feed several steps (item support, pair counts, suggestions), none of
     which has to shuffle the log again.
     """
-    held = materialize(baskets.gathered_baskets(basket_lines(spark, tables)), "baskets")
+    held = materialize(baskets.gathered_baskets(sales), "baskets")
     items = materialize(baskets.item_baskets(held), "item-baskets")
     count, largest = held.agg(F.count(F.lit(1)), F.max("width")).first()
     return held, items, count, largest or 0
@@ -74,8 +74,11 @@ def _rules(held: DataFrame, items: DataFrame, basket_count: int) -> DataFrame:
 
 def association_rules(spark: SparkSession, tables: str) -> DataFrame:
     """'Who buys A also buys B' for frequent pairs, with confidence and lift."""
-    held, items, basket_count, _ = _gathered(spark, tables)
-    return _rules(held, items, basket_count)
+    sales = basket_lines(spark, tables)
+    numbers = baskets.item_numbers(sales)
+    held, items, basket_count, _ = _gathered(baskets.numbered(sales, numbers))
+    return baskets.named(_rules(held, items, basket_count), numbers, "antecedent", "consequent") \
+        .select("antecedent", "consequent", "baskets", "confidence", "lift")
 
 
 SUGGESTIONS_PER_BASKET = 3
@@ -90,6 +93,6 @@ def basket_completion_suggestions(spark: SparkSession, tables: str,
     that a basket lacks back the rules up, so every basket gets ``k`` suggestions
     unless it lacks fewer items of the menu.
     """
-    held, items, basket_count, largest = _gathered(spark, tables)
+    held, items, basket_count, largest = _gathered(basket_lines(spark, tables))
     popular = baskets.most_held(items, basket_count, largest + k)
     return baskets.suggestions(held, _rules(held, items, basket_count), k, popular)
